@@ -9,6 +9,7 @@ import os
 
 import duckdb
 import pandas as pd
+from pyspark.sql import Row
 
 
 class DuckOracle:
@@ -25,7 +26,7 @@ class DuckOracle:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NaT:
         return None
     if isinstance(v, float):
         if math.isnan(v):
@@ -47,6 +48,8 @@ def _norm(v):
             return ts.isoformat()
         except Exception:
             return str(v)
+    if isinstance(v, Row):
+        v = v.asDict()
     if isinstance(v, dict):
         return tuple(sorted((str(k), _norm(x)) for k, x in v.items()))
     if hasattr(v, "tolist") and not isinstance(v, str):

@@ -87,7 +87,7 @@ def canonical(rows) -> list[tuple]:
 
 def spark_rows(df) -> tuple[list[str], list[tuple]]:
     cols = df.columns
-    rows = [tuple(r[c] if not hasattr(r[c], "asDict") else tuple(r[c]) for c in cols) for r in df.collect()]
+    rows = [tuple(r[c] for c in cols) for r in df.collect()]
     return cols, rows
 
 

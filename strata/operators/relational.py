@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 
 def latest_per_key(df: DataFrame, keys: list[str], order: list[Column | str]) -> DataFrame:
@@ -85,3 +86,37 @@ def global_rank(df: DataFrame, value: str, descending: bool = True, name: str =
 def distinct_rows(df: DataFrame, key: list[str] | None = None) -> DataFrame:
     """Drop repeated rows; with ``key``, rows equal on it are known copies and one is kept."""
     return df.dropDuplicates(key) if key else df.dropDuplicates()
+
+
+def running_total(df: DataFrame, order: list[Column], value: str, name: str = "running",
+                  partitions: int | None = None) -> DataFrame:
+    """Running sum of ``value`` in ``order`` over the whole frame, as a distributed prefix sum.
+
+    Rows are range-partitioned and sorted; each partition computes its local
+    cumulative sums in one pass (``mapInPandas`` keeps the sorted order), the
+    result is checkpointed, and each partition is shifted by the totals of
+    the partitions before it (one small row per partition).
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    from strata.session import storage_root
+
+    storage_root(spark)
+    sorted_df = df.repartitionByRange(n, *order).sortWithinPartitions(*order).withColumn("_pid", F.spark_partition_id())
+    schema = StructType(list(sorted_df.schema.fields) + [StructField("_local", LongType())])
+
+    def local(batches):
+        carry = 0
+        for pdf in batches:
+            cs = pdf[value].fillna(0).astype("int64").cumsum() + carry
+            if len(cs):
+                carry = int(cs.iloc[-1])
+            pdf = pdf.assign(_local=cs.astype("int64"))
+            yield pdf
+
+    staged = sorted_df.mapInPandas(local, schema).checkpoint(eager=True)
+    totals = staged.groupBy("_pid").agg(F.sum(value).alias("_t"))
+    offsets = totals.withColumn("_off", F.coalesce(F.sum("_t").over(
+        Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    out = staged.join(F.broadcast(offsets.select("_pid", "_off")), "_pid")  # one row per partition
+    return out.withColumn(name, (F.col("_off") + F.col("_local")).cast("bigint")).drop("_pid", "_local", "_off")

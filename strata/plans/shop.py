@@ -217,8 +217,14 @@ def latest_order_per_user(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _user_events(spark: SparkSession, root: str, cols: list[str]) -> DataFrame:
-    log = read_table(spark, root, "activity_log", ["log_id", "user_id", *cols]).filter(F.col("user_id").isNotNull())
-    return log.dropDuplicates(["log_id"])
+    """One row per log_id with a user: copies of an event should agree, and where
+    they do not the earliest copy (by event_ts, user_id, then the other columns)
+    is kept, so results never depend on which copy a task sees first."""
+    rest = [c for c in cols if c != "event_ts"]
+    log = read_table(spark, root, "activity_log", ["log_id", "user_id", "event_ts", *rest])
+    log = log.filter(F.col("user_id").isNotNull())
+    first = log.groupBy("log_id").agg(F.min(F.struct("event_ts", "user_id", *rest)).alias("_r"))
+    return first.select("log_id", "_r.*")
 
 
 def user_event_gaps(spark: SparkSession, root: str) -> DataFrame:
@@ -479,8 +485,9 @@ SELECT user_id, order_id, order_date, total_amount, status FROM (
 WHERE r = 1
 """
 
-_USER_EVENTS_SQL = """ev AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY log_id) AS rn_ FROM activity_log
-                          WHERE user_id IS NOT NULL) WHERE rn_ = 1)"""
+_USER_EVENTS_SQL = """ev AS (SELECT * FROM (SELECT *, row_number() OVER (
+                            PARTITION BY log_id ORDER BY event_ts, user_id, activity_type NULLS FIRST) AS rn_
+                          FROM activity_log WHERE user_id IS NOT NULL) WHERE rn_ = 1)"""
 
 USER_EVENT_GAPS_SQL = f"""
 WITH {_USER_EVENTS_SQL}

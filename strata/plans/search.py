@@ -16,6 +16,7 @@ from pyspark.sql.types import StringType
 from strata.functions import porter
 from strata.functions.text import strip_markup, tokens, trigrams
 from strata.operators import search as S
+from strata.operators.relational import consecutive_ids
 from strata.session import new_location
 from strata.sources.tables import read_table
 
@@ -211,30 +212,48 @@ def product_name_fuzzy(spark: SparkSession, root: str, threshold: float = 0.3) -
 
     Exact set-similarity join by prefix filtering: trigrams get a global order
     (rarest first) and two names can reach Jaccard ``t`` only if they share a
-    trigram among the first ``n - ceil(t * n) + 1`` of either.  Candidate pairs
-    come from an equi-join on those prefix trigrams, so common trigrams rarely
-    form pairs, and every candidate is verified with the full trigram sets.
+    trigram among the first ``n - ceil(t * n) + 1`` of either, only if their
+    sizes are within a factor ``t``, and only if the trigrams left after the
+    meeting point can still supply the overlap ``t / (1 + t) * (|a| + |b|)``.
+    Candidate pairs come from an equi-join of narrow integer rows on prefix
+    trigram ids, are pruned by those bounds and deduplicated, and only then
+    meet their full (sorted integer) trigram sets for the exact check.  A
+    trigram shared by many prefixes is a heavy join key, which adaptive
+    execution splits.
     """
     prods = read_table(spark, root, "products", ["product_id", "product_name"]).filter(F.col("product_name").isNotNull())
     grams = prods.select("product_id", trigrams(F.col("product_name")).alias("g")).filter(F.size("g") > 0)
     flat = grams.select("product_id", F.explode("g").alias("gram"))
     freq = flat.groupBy("gram").agg(F.count(F.lit(1)).alias("f"))
-    ordered = (flat.join(freq, "gram")
-               .groupBy("product_id")
-               .agg(F.sort_array(F.collect_list(F.struct("f", "gram"))).alias("s")))
+    # integer ids in the global order (rarest first), so sets are sorted int arrays
+    ids = consecutive_ids(freq, [F.col("f"), F.col("gram")], "gid").select("gram", F.col("gid").cast("int"))
+    ordered = flat.join(ids, "gram").groupBy("product_id").agg(F.sort_array(F.collect_list("gid")).alias("s"))
     n = F.size("s")
     prefix_len = n - F.ceil(F.lit(threshold) * n - F.lit(1e-9)).cast("int") + 1
-    prefix = ordered.select("product_id", F.explode(F.slice(F.transform("s", lambda x: x["gram"]), 1, prefix_len)).alias("gram"))
-    a, b = prefix.alias("a"), prefix.alias("b")
-    cand = (a.join(b, (F.col("a.gram") == F.col("b.gram")) & (F.col("a.product_id") < F.col("b.product_id")))
-            .select(F.col("a.product_id").alias("pa"), F.col("b.product_id").alias("pb")).distinct())
-    ga = grams.select(F.col("product_id").alias("pa"), F.col("g").alias("ga"))
-    gb = grams.select(F.col("product_id").alias("pb"), F.col("g").alias("gb"))
-    inter = F.size(F.array_intersect("ga", "gb"))
-    sim = (cand.join(ga, "pa").join(gb, "pb")
-           .select("pa", "pb", (inter / (F.size("ga") + F.size("gb") - inter)).alias("sim"))
+    with_prefix = ordered.select("product_id", "s", n.alias("n"), F.slice("s", 1, prefix_len).alias("p"))
+    rows = with_prefix.select("product_id", "n", F.posexplode("p").alias("i", "e"))
+    a = rows.select(*[F.col(c).alias(f"a_{c}") for c in rows.columns])
+    b = rows.select(*[F.col(c).alias(f"b_{c}") for c in rows.columns])
+    t = F.lit(threshold)
+    # overlap needed for Jaccard >= t, and the most a pair meeting at prefix positions (i, j) can reach
+    # beyond the trigrams it shares before them; at the pair's first meeting that is an upper bound
+    needed = F.ceil(t / (F.lit(1) + t) * (F.col("a_n") + F.col("b_n")) - F.lit(1e-9))
+    reachable = F.least(F.col("a_i"), F.col("b_i")) + F.lit(1) + F.least(
+        F.col("a_n") - F.col("a_i") - 1, F.col("b_n") - F.col("b_i") - 1)
+    cand = (a.join(b, (F.col("a_e") == F.col("b_e")) & (F.col("a_product_id") < F.col("b_product_id"))
+                   & (F.col("b_n") >= t * F.col("a_n") - F.lit(1e-9))
+                   & (F.col("a_n") >= t * F.col("b_n") - F.lit(1e-9)))
+            .filter(reachable >= needed)
+            .select(F.col("a_product_id").alias("pa"), F.col("b_product_id").alias("pb")).distinct())
+    sets = with_prefix.select("product_id", "s")
+    inter = F.size(F.array_intersect("sa", "sb"))
+    sim = (cand.join(sets.select(F.col("product_id").alias("pa"), F.col("s").alias("sa")), "pa")
+           .join(sets.select(F.col("product_id").alias("pb"), F.col("s").alias("sb")), "pb")
+           .select("pa", "pb", (inter / (F.size("sa") + F.size("sb") - inter)).alias("sim"))
            .filter(F.col("sim") >= threshold))
-    both = sim.unionByName(sim.select(F.col("pb").alias("pa"), F.col("pa").alias("pb"), "sim"))
+    both = sim.select(F.explode(F.array(
+        F.struct(F.col("pa").alias("pa"), F.col("pb").alias("pb"), "sim"),
+        F.struct(F.col("pb").alias("pa"), F.col("pa").alias("pb"), "sim"))).alias("x")).select("x.*")
     best = both.groupBy("pa").agg(F.min_by("pb", F.struct(-F.col("sim"), F.col("pb"))).alias("pb"),
                                   F.max("sim").alias("similarity"))
     return best.select(F.col("pa").alias("product_id"), F.col("pb").alias("best_match_id"),

@@ -251,6 +251,32 @@ def user_timeline(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
     return ranked.select("user_id", "log_id", "event_ts", "activity_type", "position")
 
 
+def order_line_lists(spark: SparkSession, root: str) -> DataFrame:
+    """Per order with lines: the line count, the product ids as a sorted array, and the
+    product names joined with ', ' in line (item_id) order, missing names skipped."""
+    lines = read_table(spark, root, "purchase_lines", ["item_id", "order_id", "product_id"])
+    names = read_table(spark, root, "products", ["product_id", "product_name"])
+    j = lines.join(names, "product_id", "left")
+    g = j.groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.sort_array(F.collect_list("product_id")).alias("product_ids"),
+        F.sort_array(F.collect_list(F.when(F.col("product_name").isNotNull(),
+                                           F.struct("item_id", "product_name")))).alias("_named"))
+    return g.select("order_id", "n_lines", "product_ids",
+                    F.when(F.size("_named") > 0,
+                           F.array_join(F.transform("_named", lambda x: x["product_name"]), ", ")).alias("product_names"))
+
+
+def orders_with_large_lines(spark: SparkSession, root: str, min_quantity: int = 5) -> DataFrame:
+    """Every order with a flag telling whether it has a line of at least ``min_quantity``
+    units (a parent filtered by its children, and the negation)."""
+    o = _orders(spark, root, ["user_id"])
+    big = (read_table(spark, root, "purchase_lines", ["order_id", "quantity"])
+           .filter(F.col("quantity") >= min_quantity).groupBy("order_id").agg(F.lit(True).alias("has_large_line")))
+    return o.join(big, "order_id", "left").select(
+        "order_id", "user_id", F.coalesce("has_large_line", F.lit(False)).alias("has_large_line"))
+
+
 def status_spend_having(spark: SparkSession, root: str) -> DataFrame:
     """GROUP BY raw status HAVING spend > 100, over accounts left-joined to their orders."""
     acc = read_table(spark, root, "accounts", ["user_id", "status"])
@@ -573,3 +599,17 @@ SELECT o.order_id, o.user_id, o.order_date, coalesce(l.lines, []) AS lines, coal
        coalesce(l.line_total, 0)::DECIMAL(20,2) AS line_total
 FROM orders_ o LEFT JOIN l USING (order_id)
 """
+
+ORDER_LINE_LISTS_SQL = """
+SELECT l.order_id, count(*) AS n_lines, list_sort(list(l.product_id)) AS product_ids,
+       string_agg(p.product_name, ', ' ORDER BY l.item_id) AS product_names
+FROM purchase_lines l LEFT JOIN products p USING (product_id)
+GROUP BY l.order_id
+"""
+
+ORDERS_WITH_LARGE_LINES_SQL = f"""
+WITH {_ORDERS_SQL}
+SELECT o.order_id, o.user_id,
+       EXISTS (SELECT 1 FROM purchase_lines l WHERE l.order_id = o.order_id AND l.quantity >= 5) AS has_large_line
+FROM orders_ o
+"""

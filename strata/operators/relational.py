@@ -83,6 +83,16 @@ def global_rank(df: DataFrame, value: str, descending: bool = True, name: str =
     return numbered.join(firsts, value).drop("_rn")
 
 
+def with_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Add the columns of a one-row frame (such as a global aggregate) to every row.
+
+    The one row becomes a single scalar subquery returning a struct, so Spark
+    evaluates it once and no join is planned.
+    """
+    s = one_row.select(F.struct(*one_row.columns).alias("_s")).scalar()
+    return df.select("*", *[s[c].alias(c) for c in one_row.columns])
+
+
 def distinct_rows(df: DataFrame, key: list[str] | None = None) -> DataFrame:
     """Drop repeated rows; with ``key``, rows equal on it are known copies and one is kept."""
     return df.dropDuplicates(key) if key else df.dropDuplicates()

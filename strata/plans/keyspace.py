@@ -437,9 +437,9 @@ def recency_retention(spark: SparkSession, root: str, budget_share: float = 0.10
                                  F.max_by("value", F.when(F.col("value").isNotNull(), F.col("seq"))).alias("v"))
     sized = per.select("key", "last_access",
                        (F.octet_length("key") + F.coalesce(F.octet_length("v"), F.lit(0))).cast("bigint").alias("size"))
-    budget = sized.agg(F.floor(F.sum("size") * F.lit(budget_share)).alias("budget"))
+    budget = sized.select(F.floor(F.sum("size") * F.lit(budget_share))).scalar()
     run = running_total(sized, [F.desc("last_access"), F.asc("key")], "size", "running_size")
-    kept = run.crossJoin(F.broadcast(budget)).filter(F.col("running_size") <= F.col("budget"))  # one row
+    kept = run.filter(F.col("running_size") <= budget)
     return kept.select("key", "last_access", "size", "running_size")
 
 

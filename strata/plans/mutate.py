@@ -94,8 +94,9 @@ def account_cascade_delete(spark: SparkSession, root: str) -> DataFrame:
     out = []
     for name, df in nxt.items():
         written = spark.read.parquet(M.write_version(spark, df, name))
-        out.append(before[name].agg(F.count(F.lit(1)).alias("b")).crossJoin(
-            written.agg(F.count(F.lit(1)).alias("a"))).select(F.lit(name).alias("tbl"), (F.col("b") - F.col("a")).alias("n_deleted")))
+        after = written.select(F.count(F.lit(1))).scalar()
+        out.append(before[name].agg(F.count(F.lit(1)).alias("b")).select(
+            F.lit(name).alias("tbl"), (F.col("b") - after).alias("n_deleted")))
     res = out[0]
     for o in out[1:]:
         res = res.unionByName(o)

@@ -36,12 +36,12 @@ def _norm_type(c: str = "activity_type"):
 def activity_type_share(spark: SparkSession, root: str) -> DataFrame:
     """Per activity type, March 2026 events and their share of all rows in the log."""
     log = read_table(spark, root, "activity_log", ["activity_type", "event_ts"])
-    total = log.agg(F.count(F.lit(1)).alias("total"))
+    total = log.select(F.count(F.lit(1))).scalar()
     march = log.filter((F.col("event_ts") >= F.lit("2026-03-01 00:00:00").cast("timestamp"))
                        & (F.col("event_ts") < F.lit("2026-04-01 00:00:00").cast("timestamp")))
     counts = march.groupBy(_norm_type().alias("activity_type")).agg(F.count(F.lit(1)).alias("n_rows"))
-    return counts.crossJoin(F.broadcast(total)).select(  # total is one row
-        "activity_type", "n_rows", F.round(F.lit(100.0) * F.col("n_rows") / F.col("total"), 2).alias("pct"))
+    return counts.select(
+        "activity_type", "n_rows", F.round(F.lit(100.0) * F.col("n_rows") / total, 2).alias("pct"))
 
 
 def _line_categories(spark: SparkSession, root: str) -> DataFrame:
@@ -197,9 +197,8 @@ def tag_ordinals(spark: SparkSession, root: str) -> DataFrame:
 def orders_above_average(spark: SparkSession, root: str) -> DataFrame:
     """Orders whose total exceeds the mean total over all distinct orders (a scalar subquery)."""
     o = _orders(spark, root, ["total_amount"])
-    avg = o.agg(F.avg("total_amount").alias("avg_total"))
-    return o.crossJoin(F.broadcast(avg)).filter(F.col("total_amount") > F.col("avg_total")) \
-        .select("order_id", "total_amount")
+    avg = o.select(F.avg("total_amount")).scalar()
+    return o.filter(F.col("total_amount") > avg).select("order_id", "total_amount")
 
 
 def orders_without_lines(spark: SparkSession, root: str) -> DataFrame:

@@ -203,8 +203,8 @@ def activity_rollover(spark: SparkSession, root: str, max_rows: int = 100000) ->
     written = spark.read.parquet(loc)
     summary = written.groupBy("generation").agg(F.min("event_ts").alias("first_ts"), F.max("event_ts").alias("last_ts"),
                                                 F.count(F.lit(1)).alias("n_rows"))
-    newest = summary.agg(F.max("generation").alias("_newest"))
-    marks = summary.crossJoin(F.broadcast(newest)).select(  # one row
+    newest = summary.select(F.max("generation")).scalar()
+    marks = summary.withColumn("_newest", newest).select(
         "generation", F.concat(F.lit(f"{loc}/generation="), F.col("generation")).alias("path"),
         (F.col("generation") != F.col("_newest")).alias("read_only"))
     marks.write.parquet(f"{loc}/_generations")

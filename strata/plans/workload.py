@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from strata.operators.relational import running_total
 from strata.sources.tables import read_table
 
 
@@ -147,11 +148,9 @@ def column_histogram(spark: SparkSession, root: str, buckets: int = 10, common:
     """
     lines = read_table(spark, root, "purchase_lines", ["unit_price"]).filter(F.col("unit_price").isNotNull())
     vc = lines.groupBy(F.col("unit_price").alias("v")).agg(F.count(F.lit(1)).alias("cnt"))
-    # one row per distinct value, ordered by value: a running count over the value domain
-    cum = vc.withColumn("before", F.coalesce(F.sum("cnt").over(
-        Window.orderBy("v").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    total = vc.agg(F.sum("cnt").alias("N"))
-    withn = cum.crossJoin(F.broadcast(total))  # one row
+    # one row per distinct value: rows before it in value order, as a distributed prefix sum
+    cum = running_total(vc, [F.col("v")], "cnt", "_through").withColumn("before", F.col("_through") - F.col("cnt"))
+    withn = cum.withColumn("N", vc.select(F.sum("cnt")).scalar())
     first_b = F.floor(F.col("before") * buckets / F.col("N")) + 1
     last_b = F.floor((F.col("before") + F.col("cnt") - 1) * buckets / F.col("N")) + 1
     spread = withn.select("v", "cnt", "before", "N", F.explode(F.sequence(first_b.cast("int"), last_b.cast("int"))).alias("bucket"))

@@ -93,8 +93,20 @@ def _applied_actions(spark: SparkSession, root: str) -> DataFrame:
     acts = req.withColumn("valid", valid).withColumn("doc_id", doc_id)
     ok = acts.filter(F.col("valid") & F.col("doc_id").isNotNull())
     setter = F.when(F.col("op").isin("index", "create"), F.lit(True)).when(F.col("op") == "delete", F.lit(False))
-    w = Window.partitionBy("doc_id").orderBy("batch_id", "line_no").rowsBetween(Window.unboundedPreceding, -1)
-    ok = ok.withColumn("exists_before", F.coalesce(F.last(setter, ignorenulls=True).over(w), F.lit(False)))
+    ok = ok.withColumn("_set", setter)
+    # An id indexed over and over is a hot key, so its running state is built in
+    # three bounded steps: the last setter per (id, request) is an aggregate;
+    # the state carried into each request is a window over one row per
+    # (id, request); the position inside a request is a window over one request.
+    per_req = ok.groupBy("doc_id", "batch_id").agg(
+        F.max_by("_set", F.when(F.col("_set").isNotNull(), F.col("line_no"))).alias("_req_last"))
+    across = Window.partitionBy("doc_id").orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_req.select("doc_id", "batch_id", F.last("_req_last", ignorenulls=True).over(across).alias("_carry"))
+    within = Window.partitionBy("doc_id", "batch_id").orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
+    ok = (ok.join(carry, ["doc_id", "batch_id"], "left")
+          .withColumn("exists_before", F.coalesce(F.last("_set", ignorenulls=True).over(within),
+                                                  F.col("_carry"), F.lit(False)))
+          .drop("_set", "_carry"))
     applied = ((F.col("op") == "index") | ((F.col("op") == "create") & ~F.col("exists_before"))
                | (F.col("op").isin("update", "delete") & F.col("exists_before")))
     return acts, ok.withColumn("applied", applied)

@@ -151,3 +151,23 @@ def test_conversions():
 def test_field_paths_see_through_arrays():
     doc = parse_object('{"a": [[1, 2.5]], "r": [{"u": "x"}, {"u": null}], "e": [], "n": null}')
     assert field_paths(doc) == [("a", "integer"), ("a", "float"), ("r", "object"), ("r.u", "string"), ("r", "object")]
+
+
+def test_state_carries_across_requests(spark, tmp_path):
+    # made-up requests: created in request 1, updated alone in request 2,
+    # created again (refused) and deleted in request 3, updated after the delete in request 4
+    reqs = [
+        (1, 0, '{"index": {"_id": "X"}}'), (1, 1, '{"product_id": "X", "price": 1}'),
+        (2, 0, '{"update": {"_id": "X"}}'), (2, 1, '{"doc": {"price": "2.50"}}'),
+        (3, 0, '{"create": {"_id": "X"}}'), (3, 1, '{"product_id": "Y"}'),
+        (3, 2, '{"update": {"_id": "X"}}'), (3, 3, '{"doc": {"name": "n"}}'),
+        (4, 0, '{"index": {"_id": "Z"}}'), (4, 1, '{"product_id": "Z"}'),
+        (5, 0, '{"delete": {"_id": "Z"}}'),
+        (6, 0, '{"update": {"_id": "Z"}}'), (6, 1, '{"doc": {"name": "gone"}}'),
+    ]
+    spark.createDataFrame(reqs, "batch_id long, line_no int, line string").write.parquet(
+        str(tmp_path / "bulk_lines.parquet"))
+    rows = {r.doc_id: r for r in catalog.catalog_bulk_index(spark, str(tmp_path)).collect()}
+    assert set(rows) == {"X"}
+    assert rows["X"].version == 3 and float(rows["X"].price) == 2.5 and rows["X"].name == "n"
+    assert rows["X"].product_id == "X"

@@ -100,3 +100,21 @@ def test_ingest_writes_event_date_partitions(spark, tiny):
     streams.activity_stream_ingest(spark, tiny, location=loc)
     parts = sorted(p for p in os.listdir(f"{loc}/events") if p.startswith("event_date="))
     assert parts and all(os.listdir(f"{loc}/events/{p}") for p in parts)
+
+
+def test_bucketed_versions_share_untouched_buckets(spark, tmp_path):
+    from strata.streaming.sinks import BucketedVersions
+
+    store = BucketedVersions(spark, str(tmp_path / "t"), ["k"], 8, "k bigint, v string")
+    first = spark.createDataFrame([(i, "a") for i in range(100)], "k bigint, v string")
+    touched = {r[0] for r in first.select(store.bucket_of()).distinct().collect()}
+    store.write(0, first, touched, {})
+    one = spark.createDataFrame([(7, "b")], "k bigint, v string")
+    b7 = one.select(store.bucket_of()).first()[0]
+    prev = store.manifest(before=1)
+    kept = store.read(prev, only={b7}).filter("k != 7").unionByName(one)
+    store.write(1, kept, {b7}, prev)
+    m = store.manifest()
+    assert m[b7] == 1 and all(v == 0 for b, v in m.items() if b != b7)
+    got = {r.k: r.v for r in store.current().collect()}
+    assert len(got) == 100 and got[7] == "b" and got[8] == "a"

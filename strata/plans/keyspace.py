@@ -74,7 +74,11 @@ def kv_conditional_set(spark: SparkSession, root: str) -> DataFrame:
 
 def kv_counter(spark: SparkSession, root: str) -> DataFrame:
     """INCR / DECR / INCRBY counters with SET resets and deletes, for page-view and rate-limit keys."""
-    log = _log(spark, root, _prefix("views:") | _prefix("ratelimit:"))
+    return _counter_values(_log(spark, root, _prefix("views:") | _prefix("ratelimit:")))
+
+
+def _counter_values(log: DataFrame) -> DataFrame:
+    """Final integer value of every key changed by INCR / DECR / INCRBY (null when its stored value is not an integer)."""
     resets = log.filter(F.col("op").isin("SET", *DELETES)).select(
         "key", "seq", (F.col("op") == "SET").alias("present"), F.col("value").alias("base"))
     delta = (F.when(F.col("op") == "INCR", F.lit(1)).when(F.col("op") == "DECR", F.lit(-1))
@@ -124,6 +128,18 @@ class _ExpiryFold(K.Fold):
         return [(key, int((st["deadline"] - self.now).total_seconds() // 1))]
 
 
+class _DeadlineFold(_ExpiryFold):
+    """The absolute expiry time a key holds after the whole log (none when it has no deadline or is gone)."""
+
+    def __init__(self):
+        super().__init__(None)
+
+    def finish(self, key, st):
+        if st["present"] and st["deadline"] is not None:
+            return [(key, st["deadline"].to_pydatetime())]
+        return []
+
+
 def kv_expiry(spark: SparkSession, root: str, now: str = "2026-03-15 12:00:00") -> DataFrame:
     """TTL of every session key at ``now``: seconds left, -1 without expiry, -2 when absent."""
     log = _log(spark, root, _prefix("session:")).filter(F.col("ts") <= F.lit(now).cast("timestamp"))
@@ -471,9 +487,11 @@ def key_slot_report(spark: SparkSession, root: str) -> DataFrame:
 def kv_state_rebuild(spark: SparkSession, root: str) -> DataFrame:
     """Replay the whole log into the final keyspace, written as one table per value type.
 
-    Strings (last SET unless deleted), counters, hashes, sets, sorted sets,
-    lists and expiries each become a table under a fresh folder; the result
-    lists every table with its key and row counts.
+    Strings (last SET unless deleted, counters excluded), counters, hashes,
+    sets, sorted sets, lists and expiries (deadlines still ahead when the log
+    ends) each become a
+    table under a fresh folder; the result lists every table with its key and
+    row counts.
     """
     log = _log(spark, root)
     loc = new_location(spark, "keyspace")
@@ -498,7 +516,20 @@ def kv_state_rebuild(spark: SparkSession, root: str) -> DataFrame:
         "key", "member", (F.coalesce("base", F.lit(0.0)) + F.col("total")).alias("score"))
     lists = K.ordered_fold(log.filter(F.col("op").isin(_LIST_OPS)).select("key", "seq", "op", "field", "value"),
                            "key", _ListFold(trims=True, limit=None), "key string, pos int, value string")
-    tables = {"strings": strings, "hashes": hashes, "sets": sets, "sorted_sets": zs, "lists": lists}
+    incr_ops = ["INCR", "DECR", "INCRBY"]
+    counters = _counter_values(log.join(log.filter(F.col("op").isin(*incr_ops)).select("key").distinct(),
+                                        "key", "left_semi"))
+    strings = strings.join(counters.select("key"), "key", "left_anti")
+    # only keys that ever get a time to live need the ordered replay
+    ttl_keys = log.filter((F.col("op") == "EXPIRE") | F.col("ttl_s").isNotNull()).select("key").distinct()
+    expiries = K.ordered_fold(
+        log.filter(F.col("op").isin("SET", "EXPIRE", *DELETES)).join(ttl_keys, "key", "left_semi")
+           .select("key", "seq", "ts", "op", "value", "ttl_s"),
+        "key", _DeadlineFold(), "key string, expires_at timestamp")
+    # keys whose time ran out before the log ends are gone by then
+    expiries = expiries.filter(F.col("expires_at") > log.select(F.max("ts")).scalar())
+    tables = {"strings": strings, "counters": counters, "hashes": hashes, "sets": sets, "sorted_sets": zs,
+              "lists": lists, "expiries": expiries}
     summary = []
     for name, df in tables.items():
         df.write.parquet(f"{loc}/{name}")

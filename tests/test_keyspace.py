@@ -139,3 +139,10 @@ def test_key_slot_goldens(spark):
     got = spark.range(1).select(*[cluster_slot(F.lit(k)).alias(k) for k in
                                   ["mykey", "user:1:name", "user:1:age", "{user:1}:profile", "{user:1}:prefs"]]).first()
     assert list(got) == [14687, 12440, 13180, 10778, 10778]
+
+
+def test_state_rebuild_counters_and_expiries(spark, sf, log):
+    summary = {r["type"]: r for r in ks.kv_state_rebuild(spark, sf).collect()}
+    assert summary["counters"]["n_keys"] == len(replay.counters_all(log))
+    assert summary["expiries"]["n_keys"] == len(replay.deadlines(log))
+    assert set(summary) == {"strings", "counters", "hashes", "sets", "sorted_sets", "lists", "expiries"}

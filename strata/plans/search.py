@@ -55,7 +55,8 @@ def article_match(spark: SparkSession, root: str, query: str = DEFAULT_QUERY) ->
 def article_score_explain(spark: SparkSession, root: str, query: str = DEFAULT_QUERY) -> DataFrame:
     """Per matching article and query term: tf, df, idf, dl, avgdl and BM25 contribution."""
     terms = S.analysed_terms(spark, query)
-    per_doc = S.per_document(_articles(spark, root, ["doc_id", "body"]), "doc_id", F.col("body"), terms, markup=True)
+    per_doc = S.materialised(
+        S.per_document(_articles(spark, root, ["doc_id", "body"]), "doc_id", F.col("body"), terms, markup=True))
     rows = S.bm25_term_rows(per_doc, terms, K1, B)
     return rows.select("doc_id", "term", F.col("tf").cast("int"), F.col("df").cast("bigint"), "idf",
                        F.col("dl").cast("int"), "avgdl", "contribution")
@@ -97,7 +98,7 @@ def article_multi_match(spark: SparkSession, root: str, query: str = "ener oster
     arts = _articles(spark, root, ["doc_id", *boosts])
     per_field = []
     for field, boost in boosts.items():
-        per_doc = S.per_document(arts, "doc_id", F.col(field), terms, markup=(field == "body"))
+        per_doc = S.materialised(S.per_document(arts, "doc_id", F.col(field), terms, markup=(field == "body")))
         per_field.append(S.bm25_scores(per_doc, terms, K1, B).select("doc_id", (F.col("score") * boost).alias(field)))
     joined = per_field[0]
     for other in per_field[1:]:
@@ -202,7 +203,7 @@ def product_fulltext(spark: SparkSession, root: str, query: str = "ener oster")
     terms = S.analysed_terms(spark, query)
     prods = read_table(spark, root, "products", ["product_id", "product_name", "description"])
     text = F.concat_ws(" ", F.coalesce("product_name", F.lit("")), F.coalesce("description", F.lit("")))
-    per_doc = S.per_document(prods, "product_id", text, terms)
+    per_doc = S.materialised(S.per_document(prods, "product_id", text, terms))
     scores = S.tfidf_scores(per_doc, terms)
     return scores.select(F.col("doc_id").alias("product_id"), F.round("score", 6).alias("score"))
 

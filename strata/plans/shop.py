@@ -276,6 +276,32 @@ def orders_with_large_lines(spark: SparkSession, root: str, min_quantity: int =
         "order_id", "user_id", F.coalesce("has_large_line", F.lit(False)).alias("has_large_line"))
 
 
+def latest_orders_embedded(spark: SparkSession, root: str, n: int = 3) -> DataFrame:
+    """Every account with its order count, total spend (0 when none) and its ``n`` newest
+    orders embedded as an array, newest first (order_date descending, nulls last, then order_id).
+
+    The newest ``n`` per user come from a ``row_number`` limit that Spark applies
+    partially before the shuffle, so a user with very many orders sends only
+    ``n`` rows per partition to the embedding step.
+    """
+    acc = read_table(spark, root, "accounts", ["user_id"]).dropDuplicates(["user_id"])
+    o = _orders(spark, root, ["user_id", "order_date", "total_amount"]).filter(F.col("user_id").isNotNull())
+    totals = o.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_orders"),
+                                      F.sum("total_amount").cast("decimal(20,2)").alias("total_spend"))
+    order = [F.col("order_date").desc_nulls_last(), F.col("order_id").desc()]
+    newest = top_n_per_group(o, ["user_id"], order, n, "_pos")
+    embedded = newest.groupBy("user_id").agg(F.sort_array(F.collect_list(F.struct(
+        "_pos", "order_id", "order_date", "total_amount"))).alias("_l"))
+    latest = F.transform("_l", lambda x: F.struct(x["order_id"].alias("order_id"), x["order_date"].alias("order_date"),
+                                                  x["total_amount"].alias("total_amount")))
+    return (acc.join(totals, "user_id", "left").join(embedded, "user_id", "left")
+            .select("user_id", F.coalesce("n_orders", F.lit(0)).cast("bigint").alias("n_orders"),
+                    F.coalesce("total_spend", F.lit(0).cast("decimal(20,2)")).alias("total_spend"),
+                    F.coalesce(latest, F.array().cast(
+                        "array<struct<order_id:bigint,order_date:timestamp,total_amount:decimal(10,2)>>"))
+                    .alias("latest_orders")))
+
+
 def status_spend_having(spark: SparkSession, root: str) -> DataFrame:
     """GROUP BY raw status HAVING spend > 100, over accounts left-joined to their orders."""
     acc = read_table(spark, root, "accounts", ["user_id", "status"])
@@ -612,3 +638,15 @@ SELECT o.order_id, o.user_id,
        EXISTS (SELECT 1 FROM purchase_lines l WHERE l.order_id = o.order_id AND l.quantity >= 5) AS has_large_line
 FROM orders_ o
 """
+
+LATEST_ORDERS_EMBEDDED_SQL = f"""
+WITH {_ORDERS_SQL},
+o AS (SELECT * FROM orders_ WHERE user_id IS NOT NULL),
+t AS (SELECT user_id, count(*) AS n_orders, CAST(sum(total_amount) AS DECIMAL(20,2)) AS total_spend FROM o GROUP BY user_id),
+r AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY order_date DESC NULLS LAST, order_id DESC) AS pos FROM o),
+e AS (SELECT user_id, list({{'order_id': order_id, 'order_date': order_date, 'total_amount': total_amount}} ORDER BY pos)
+             AS latest_orders FROM r WHERE pos <= 3 GROUP BY user_id)
+SELECT a.user_id, coalesce(t.n_orders, 0) AS n_orders, coalesce(t.total_spend, 0) AS total_spend,
+       coalesce(e.latest_orders, []) AS latest_orders
+FROM (SELECT DISTINCT user_id FROM accounts) a LEFT JOIN t USING (user_id) LEFT JOIN e USING (user_id)
+"""

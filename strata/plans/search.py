@@ -261,6 +261,18 @@ def product_name_fuzzy(spark: SparkSession, root: str, threshold: float = 0.3) -
                        F.round("similarity", 6).alias("similarity"))
 
 
+def article_category_terms(spark: SparkSession, root: str) -> DataFrame:
+    """Article counts per category term, once as the exact keyword (value as stored) and
+    once as analysed terms (standard tokens, lower case), showing how a ``term`` query on
+    the keyword differs from a ``match`` on the text.  Each article counts once per bucket."""
+    arts = _articles(spark, root, ["doc_id", "category"]).dropDuplicates(["doc_id"]).filter(F.col("category").isNotNull())
+    keyword = arts.groupBy(F.col("category").alias("term")).agg(F.count(F.lit(1)).alias("n_docs")) \
+        .withColumn("kind", F.lit("keyword"))
+    analysed = (arts.select("doc_id", F.explode(F.array_distinct(tokens(F.col("category")))).alias("term"))
+                .groupBy("term").agg(F.count(F.lit(1)).alias("n_docs")).withColumn("kind", F.lit("analysed")))
+    return keyword.unionByName(analysed).select("kind", "term", "n_docs")
+
+
 def size_report(spark: SparkSession, root: str, target_bytes: int = 1048576) -> DataFrame:
     """Stored text bytes of distinct articles per raw category, readable units and partitions needed."""
     arts = _articles(spark, root, ["doc_id", "category", "title", "body"]).select(
@@ -392,3 +404,13 @@ dfs AS (SELECT term, count(*) FILTER (WHERE tf > 0) AS df FROM tf GROUP BY term)
 SELECT product_id, round(sum(tf * ln(n.n / dfs.df)), 6) AS score
 FROM tf JOIN dfs USING (term) CROSS JOIN n WHERE tf > 0 GROUP BY product_id
 """
+
+ARTICLE_CATEGORY_TERMS_SQL = r"""
+WITH d AS (SELECT * FROM (SELECT doc_id, category, row_number() OVER (PARTITION BY doc_id) AS rn_ FROM articles)
+           WHERE rn_ = 1 AND category IS NOT NULL)
+SELECT 'keyword' AS kind, category AS term, count(*) AS n_docs FROM d GROUP BY category
+UNION ALL
+SELECT 'analysed', term, count(*) FROM (
+  SELECT DISTINCT doc_id, unnest(list_transform(regexp_extract_all(category, '[\p{L}\p{N}]+'), lambda t: lower(t))) AS term
+  FROM d) GROUP BY term
+"""

@@ -27,13 +27,3 @@ def best(found: DataFrame, k: int) -> DataFrame:
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
-
-def top_columns(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
-    """For each row of ``scores``, the columns of its ``k`` highest, ties to the smaller id."""
-    if scores.shape[1] > k:  # all that reach the k-th highest, so that no tie is lost
-        least = np.partition(scores, -k, axis=1)[:, -k]
-        kept = np.flatnonzero((scores >= least[:, None]).any(axis=0))
-    else:
-        kept = np.arange(scores.shape[1])
-    order = np.lexsort((np.broadcast_to(ids[kept], (len(scores), len(kept))), -scores[:, kept]), axis=1)
-    return kept[order[:, :k]]

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.automaton import Automaton
-from strata.llm.shared import span_digest, span_text, text_bytes
+from strata.llm.shared import span_count, span_digest, span_text, text_bytes
 from strata.sources.tables import read_table
 
 
@@ -136,5 +136,5 @@ def secret_report(spark: SparkSession, tables: str) -> DataFrame:
     """Every document with its numbers of secrets and their places."""
     found = read_table(spark, tables, "documents", ["doc_id", "text"]).select("doc_id", secret_spans().alias("found"))
     kinds = [r.kind for r in BASE_RULES]
-    counts = [F.size(F.filter("found", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in kinds]
+    counts = [span_count("found", k).alias(f"n_{k}") for k in kinds]
     return found.select("doc_id", *counts, span_digest("found", kinds).alias("base_sha256"), span_text("found").alias("spans"))

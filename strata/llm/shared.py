@@ -35,3 +35,8 @@ def span_text(spans: str | Column) -> Column:
 def span_digest(spans: str | Column, kinds: list[str]) -> Column:
     """SHA-256 of the text form of the spans of the given kinds."""
     return F.sha2(span_text(F.filter(spans, lambda s: s["kind"].isin(kinds))).cast("binary"), 256)
+
+
+def span_count(spans: str | Column, kind: str) -> Column:
+    """How many of the spans are of a kind."""
+    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")

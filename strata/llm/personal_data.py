@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.shared import span_digest, span_text
+from strata.llm.shared import span_count, span_digest, span_text
 from strata.sources.tables import read_table
 
 KINDS = ["email", "ip", "card", "phone"]
@@ -246,5 +246,5 @@ def personal_data_report(spark: SparkSession, tables: str) -> DataFrame:
     """Every document with its numbers of items that the patterns find, and the places of all items."""
     found = read_table(spark, tables, "documents", ["doc_id", "text"]).select("doc_id", personal_spans().alias("found"))
     fixed = found.withColumn("base", F.filter("found", lambda s: s["fixed"]))
-    counts = [F.size(F.filter("base", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in KINDS]
+    counts = [span_count("base", k).alias(f"n_{k}") for k in KINDS]
     return fixed.select("doc_id", *counts, span_digest("base", KINDS).alias("base_sha256"), span_text("found").alias("spans"))

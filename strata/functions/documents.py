@@ -245,7 +245,7 @@ def check_documents(op: pd.Series, text: pd.Series) -> pd.DataFrame:
             v = None if values is None else values.get(k)
             out[k].append(str(v) if k == "price" and v is not None else v)
     frame = pd.DataFrame({c: pd.Series(v, dtype="object") for c, v in out.items()})
-    frame["created_at"] = pd.to_datetime(frame["created_at"])
+    frame["created_at"] = pd.Series(out["created_at"], dtype="datetime64[us]")  # covers all years that a date can have
     return frame
 
 

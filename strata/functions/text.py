@@ -21,15 +21,20 @@ WHITESPACE_TOKEN = r"\S+"
 # becomes a space; named entities below and numeric ones are decoded once.
 _BLOCKS = r"(?is)<(script|style)\b[^>]*>.*?</\1\s*>"
 _TAG = r"(?s)<[a-zA-Z/!?][^>]*>"
-_ENTITY = r"&(amp|lt|gt|quot|nbsp|#[0-9]{1,7}|#[xX][0-9a-fA-F]{1,6});"
+_ENTITY = r"&(amp|lt|gt|quot|nbsp|#[0-9]+|#[xX][0-9a-fA-F]+);"
 _MARK = "\u0001"
 # The decoded text of each named entity.
 NAMED_ENTITIES = {"amp": "&", "lt": "<", "gt": ">", "quot": "\"", "nbsp": "\u00a0"}
 
 
-def _code_point_to_text(hex_digits: Column) -> Column:
-    """Text of one Unicode code point given as hex digits (via UTF-32 bytes)."""
-    return F.decode(F.unhex(F.lpad(hex_digits, 8, "0")), "UTF-32")
+def _numeric_entity(name: Column) -> Column:
+    """The character that ``#65`` or ``#x41`` names; U+FFFD where there is no such character."""
+    is_hex = F.lower(F.substring(name, 1, 2)) == "#x"
+    digits = F.regexp_replace(name, "^#[xX]?0*", "")
+    number = F.when(F.length(digits) > 8, None).when(is_hex, F.conv(digits, 16, 10).try_cast("bigint")).otherwise(digits.try_cast("bigint"))
+    exists = number.between(1, 0x10FFFF) & ~number.between(0xD800, 0xDFFF)
+    known = F.when(exists, number).otherwise(0xFFFD)
+    return F.decode(F.unhex(F.lpad(F.hex(known), 8, "0")), "UTF-32")
 
 
 def decode_entities(text: Column) -> Column:
@@ -40,10 +45,7 @@ def decode_entities(text: Column) -> Column:
     def piece(x: Column, i: Column) -> Column:
         name = x
         named = F.create_map(*[a for k, v in NAMED_ENTITIES.items() for a in (F.lit(k), F.lit(v))])[name]
-        dec = F.when(name.startswith("#x") | name.startswith("#X"), F.substring(name, 3, 16)) \
-               .when(name.startswith("#"), F.hex(F.substring(name, 2, 16).try_cast("bigint")))
-        numeric = _code_point_to_text(dec)
-        return F.when(i % 2 == 0, x).otherwise(F.coalesce(named, numeric, F.lit("")))
+        return F.when(i % 2 == 0, x).otherwise(F.coalesce(named, _numeric_entity(name)))
 
     return F.when(text.isNull(), None).otherwise(F.array_join(F.transform(parts, piece), ""))
 

@@ -18,20 +18,20 @@ def _ts(s: str):
 
 
 def account_status_update(spark: SparkSession, root: str, now: str = "2026-04-01 00:00:00",
-                          idle_before: str = "2026-01-01 00:00:00") -> DataFrame:
+                          idle_before: str = "2026-01-01 00:00:00", accounts: DataFrame | None = None) -> DataFrame:
     """Mark long-idle active accounts inactive, stamping ``updated_at`` on changed rows.
 
-    Writes the next version of accounts (with the ``changed`` flag) and the
-    affected row count next to it.
+    Writes the next version of accounts, which has the table's own columns only, and
+    the affected row count next to it. ``accounts`` may be an earlier version.
     """
-    acc = read_table(spark, root, "accounts")
+    acc = read_table(spark, root, "accounts") if accounts is None else accounts
     cond = (F.lower(F.trim("status")) == "active") & (F.coalesce("updated_at", "created_at") < _ts(idle_before))
     nxt = M.update_where(acc, cond, {"status": F.lit("inactive"), "updated_at": _ts(now)})
-    loc = M.write_version(spark, nxt, "accounts")
-    written = spark.read.parquet(loc)
-    affected = written.filter("changed").count()
-    spark.createDataFrame([(affected,)], "affected bigint").write.json(f"{loc}/_affected")
-    return written.select("user_id", "status", "updated_at", "changed")
+    written = spark.read.parquet(loc := M.write_version(spark, nxt.drop("changed"), "accounts"))
+    hit = acc.filter(cond).select("user_id", F.lit(True).alias("changed"))
+    spark.createDataFrame([(hit.count(),)], "affected bigint").write.json(f"{loc}/_affected")
+    return written.join(hit, "user_id", "left").select(
+        "user_id", "status", "updated_at", F.coalesce("changed", F.lit(False)).alias("changed"))
 
 
 def cancelled_orders_delete(spark: SparkSession, root: str, before: str = "2026-03-01 00:00:00") -> DataFrame:
@@ -48,17 +48,23 @@ def _primary_a_proposals(spark: SparkSession, root: str) -> DataFrame:
     return log.dropDuplicates(["node", "seq"])
 
 
-def accounts_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """Upsert the latest account images of the primary change log into accounts."""
+def accounts_upsert(spark: SparkSession, root: str, accounts: DataFrame | None = None) -> DataFrame:
+    """Upsert the latest account images of the primary change log into accounts.
+
+    Writes the next version of accounts, which has the table's own columns only.
+    ``accounts`` may be an earlier version.
+    """
     props = _primary_a_proposals(spark, root)
     last = props.groupBy("key").agg(F.max_by(F.struct("after", "commit_ts"), F.struct("txid", "seq")).alias("w"))
     last = last.select(F.col("key").alias("user_id"), F.col("w.after.username").alias("username"),
                        F.col("w.after.email").alias("email"), F.col("w.after.status").alias("status"),
                        F.col("w.commit_ts").alias("updated_at"))
-    acc = read_table(spark, root, "accounts")
+    acc = read_table(spark, root, "accounts") if accounts is None else accounts
     nxt = M.upsert(acc, last, "user_id", ["username", "email", "status", "updated_at"])
-    loc = M.write_version(spark, nxt, "accounts")
-    return spark.read.parquet(loc).select("user_id", "username", "email", "status", "updated_at", "action")
+    written = spark.read.parquet(M.write_version(spark, nxt.drop("action"), "accounts"))
+    actions = last.select("user_id").join(acc.select("user_id", F.lit("updated").alias("action")), "user_id", "left").fillna("inserted")
+    return written.join(actions, "user_id", "left").fillna("unchanged", ["action"]).select(
+        "user_id", "username", "email", "status", "updated_at", "action")
 
 
 def accounts_insert_ignore(spark: SparkSession, root: str) -> DataFrame:

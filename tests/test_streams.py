@@ -58,6 +58,17 @@ def test_resume_after_stop_matches_one_shot(spark, tiny, job, table, order):
     assert resumed == one_shot
 
 
+@pytest.mark.parametrize("job", ["activity_stream_ingest", "activity_stream_rollup", "rate_limit_state"])
+def test_rows_may_arrive_months_late(spark, tiny, job):
+    fn = getattr(streams, job)
+    log, root = read_table(spark, tiny, "activity_log"), tempfile.mkdtemp(prefix="stream-src-")
+    one_shot = canonical(fn(spark, tiny).collect())
+    late = F.pmod(F.xxhash64("log_id", "received_at"), F.lit(3))  # each part spans the whole time
+    for part in range(3):
+        log.filter(late == part).coalesce(1).write.mode("append").parquet(f"{root}/activity_log.parquet")
+    assert canonical(fn(spark, root, max_files_per_trigger=1).collect()) == one_shot
+
+
 def _rate_limit_brute_force(log: pd.DataFrame, limit: int = 10, window_s: int = 60) -> list[tuple]:
     ev = log[log["user_id"].notna()].drop_duplicates("log_id")
     out = []

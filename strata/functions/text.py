@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 STANDARD_TOKEN = r"[\p{L}\p{N}]+"
 SIMPLE_TOKEN = r"\p{L}+"
-WHITESPACE_TOKEN = r"\S+"
+WHITESPACE_TOKEN = r"(?U)[\S\u00a0\u2007\u202f]+"  # no-break spaces join words
 
 # Markup: script and style blocks vanish with their content, any other tag
 # becomes a space; named entities below and numeric ones are decoded once.

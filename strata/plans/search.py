@@ -177,6 +177,16 @@ def article_terms_english(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.lit(1)).cast("int").alias("tf"), F.sort_array(F.collect_list(F.col("pos").cast("int"))).alias("positions"))
 
 
+def article_analyzer_terms(spark: SparkSession, root: str) -> DataFrame:
+    """The terms that each analyzer makes of article titles and bodies, with document and occurrence counts."""
+    articles = read_table(spark, root, "articles", ["doc_id", "title", "body"]).dropDuplicates(["doc_id"])
+    made = F.array(*(F.struct(F.lit(f).alias("field"), F.lit(a).alias("analyzer"), tokens(F.col(f), a).alias("terms"))
+                     for f in ("title", "body") for a in ("standard", "simple", "whitespace", "keyword")))
+    terms = articles.select("doc_id", F.inline(made)).select("doc_id", "field", "analyzer", F.explode("terms").alias("term")).filter("term != ''")
+    per_doc = terms.groupBy("field", "analyzer", "term", "doc_id").agg(F.count("*").alias("n"))
+    return per_doc.groupBy("field", "analyzer", "term").agg(F.count("*").alias("doc_freq"), F.sum("n").alias("n_occurrences"))
+
+
 def article_infix_like(spark: SparkSession, root: str, pattern: str = "quabel") -> DataFrame:
     """Bodies containing ``pattern`` anywhere (``LIKE '%pattern%'``, case-sensitive).
 

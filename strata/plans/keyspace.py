@@ -128,18 +128,6 @@ class _ExpiryFold(K.Fold):
         return [(key, int((st["deadline"] - self.now).total_seconds() // 1))]
 
 
-class _DeadlineFold(_ExpiryFold):
-    """The absolute expiry time a key holds after the whole log (none when it has no deadline or is gone)."""
-
-    def __init__(self):
-        super().__init__(None)
-
-    def finish(self, key, st):
-        if st["present"] and st["deadline"] is not None:
-            return [(key, st["deadline"].to_pydatetime())]
-        return []
-
-
 def kv_expiry(spark: SparkSession, root: str, now: str = "2026-03-15 12:00:00") -> DataFrame:
     """TTL of every session key at ``now``: seconds left, -1 without expiry, -2 when absent."""
     log = _log(spark, root, _prefix("session:")).filter(F.col("ts") <= F.lit(now).cast("timestamp"))
@@ -410,6 +398,55 @@ def compare_and_delete(spark: SparkSession, root: str) -> DataFrame:
     return K.ordered_fold(rows, "key", _LockFold(), "seq bigint, key string, result int")
 
 
+_COUNTING = ["INCR", "DECR", "INCRBY"]
+
+
+class _StringFold(_LockFold):
+    """Every command on string keys in order, counters and expiry included; gives the keys that are left."""
+
+    def start(self, key):
+        return {**super().start(key), "counted": False}
+
+    def step(self, st, row):
+        if row.op == "SET" or row.op in DELETES or (row.op == "EVALSHA" and row.field == "release_lock"):
+            super().step(st, row)
+            return ()
+        ts = pd.Timestamp(row.ts)
+        if not self._present(st, ts):
+            st["value"], st["deadline"] = None, None
+        if row.op == "EXPIRE":
+            seconds = K.py_int64(row.value) if pd.isna(row.ttl_s) else int(row.ttl_s)
+            if st["value"] is not None and seconds is not None:
+                st["deadline"] = ts + pd.Timedelta(seconds=seconds)
+            return ()
+        st["counted"] = True
+        now = K.py_int64(st["value"] or "0")
+        by = {"INCR": 1, "DECR": -1}.get(row.op, K.py_int64(row.value))
+        if row.op == "EVALSHA":  # adds one below a cap
+            by = 1 if by is not None and now is not None and now < by else None
+        if now is not None and by is not None and -(2**63) <= now + by < 2**63:
+            st["value"] = str(now + by)
+        return ()
+
+    def finish(self, key, st):
+        if st["value"] is None:
+            return []
+        return [(key, st["value"], st["counted"], st["deadline"] and st["deadline"].to_pydatetime())]
+
+
+def string_keys(log: DataFrame) -> DataFrame:
+    """String keys that exist when the log ends: key, value, whether it ever counted, and its expiry time if any.
+
+    What a conditional SET or a counter does depends on whether the key has expired by then, so the
+    commands of each key are replayed in order.
+    """
+    script = (F.col("op") == "EVALSHA") & F.col("field").isin("release_lock", "incr_below")
+    rows = log.filter(F.col("op").isin("SET", "EXPIRE", *_COUNTING, *DELETES) | script)
+    left = K.ordered_fold(rows.select("key", "seq", "ts", "op", "field", "value", "ttl_s", "cond"), "key", _StringFold(),
+                          "key string, value string, counted boolean, expires_at timestamp")
+    return left.filter(F.col("expires_at").isNull() | (F.col("expires_at") > log.select(F.max("ts")).scalar()))
+
+
 # --------------------------------------------------------------------------- caching and sharding
 
 def stale_reads(spark: SparkSession, root: str) -> DataFrame:
@@ -487,17 +524,18 @@ def key_slot_report(spark: SparkSession, root: str) -> DataFrame:
 def kv_state_rebuild(spark: SparkSession, root: str) -> DataFrame:
     """Replay the whole log into the final keyspace, written as one table per value type.
 
-    Strings (last SET unless deleted, counters excluded), counters, hashes,
-    sets, sorted sets, lists and expiries (deadlines still ahead when the log
-    ends) each become a
-    table under a fresh folder; the result lists every table with its key and
-    row counts.
+    Strings, counters, hashes, sets, sorted sets, lists and expiries (deadlines
+    still ahead when the log ends) each become a table under a fresh folder; the
+    first two and the last come from one replay of the string commands. The
+    result lists every table with its key and row counts.
     """
     log = _log(spark, root)
     loc = new_location(spark, "keyspace")
-    # strings: every key whose last SET / delete is a SET
-    strings = K.last_per(log.filter(F.col("op").isin("SET", *DELETES)), ["key"], ["op", "value"]) \
-        .filter(F.col("last.op") == "SET").select("key", F.col("last.value").alias("value"))
+    string_keys(log).write.parquet(f"{loc}/string_keys")
+    left = spark.read.parquet(f"{loc}/string_keys")
+    strings = left.filter("not counted").select("key", "value")
+    counters = left.filter("counted").select("key", K.as_int64(F.col("value")).alias("value"))
+    expiries = left.filter("expires_at is not null").select("key", "expires_at")
     hashes = K.membership(
         log.filter(F.col("op").isin("HSET", "HDEL")).select("key", "field", "seq", (F.col("op") == "HSET").alias("is_add"), "value"),
         log.filter(F.col("op").isin(*DELETES)).select("key", "seq"), ["key", "field"], ["key"], ["value"])
@@ -516,18 +554,6 @@ def kv_state_rebuild(spark: SparkSession, root: str) -> DataFrame:
         "key", "member", (F.coalesce("base", F.lit(0.0)) + F.col("total")).alias("score"))
     lists = K.ordered_fold(log.filter(F.col("op").isin(_LIST_OPS)).select("key", "seq", "op", "field", "value"),
                            "key", _ListFold(trims=True, limit=None), "key string, pos int, value string")
-    incr_ops = ["INCR", "DECR", "INCRBY"]
-    counters = _counter_values(log.join(log.filter(F.col("op").isin(*incr_ops)).select("key").distinct(),
-                                        "key", "left_semi"))
-    strings = strings.join(counters.select("key"), "key", "left_anti")
-    # only keys that ever get a time to live need the ordered replay
-    ttl_keys = log.filter((F.col("op") == "EXPIRE") | F.col("ttl_s").isNotNull()).select("key").distinct()
-    expiries = K.ordered_fold(
-        log.filter(F.col("op").isin("SET", "EXPIRE", *DELETES)).join(ttl_keys, "key", "left_semi")
-           .select("key", "seq", "ts", "op", "value", "ttl_s"),
-        "key", _DeadlineFold(), "key string, expires_at timestamp")
-    # keys whose time ran out before the log ends are gone by then
-    expiries = expiries.filter(F.col("expires_at") > log.select(F.max("ts")).scalar())
     tables = {"strings": strings, "counters": counters, "hashes": hashes, "sets": sets, "sorted_sets": zs,
               "lists": lists, "expiries": expiries}
     summary = []

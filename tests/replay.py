@@ -315,40 +315,28 @@ def recency_retention(log, share=0.10):
     return out
 
 
-def counters_all(log):
-    """Keys changed by INCR / DECR / INCRBY that exist after the whole log."""
-    cur, counted = {}, set()
+def string_state(log):
+    """String keys that exist when the log ends: value, whether it ever counted, expiry time."""
+    value, ends, counted, ts = {}, {}, set(), None
     for r in log:
-        k, op = r["key"], r["op"]
-        if op == "SET":
-            cur[k] = r["value"]
-        elif op in ("DEL", "UNLINK"):
-            cur.pop(k, None)
-        elif op in ("INCR", "DECR", "INCRBY"):
+        k, op, ts = r["key"], r["op"], pd.Timestamp(r["ts"]).tz_localize(None)
+        if k in ends and ts >= ends[k]:
+            del ends[k], value[k]
+        seconds = r["ttl_s"] if r["ttl_s"] is not None else as_int(r["value"])
+        if op == "SET" and {"NX": k not in value, "XX": k in value}.get((r["cond"] or "").upper(), True):
+            value[k] = r["value"]
+            ends.pop(k, None)
+            if r["ttl_s"] is not None:
+                ends[k] = ts + pd.Timedelta(seconds=int(seconds))
+        elif op == "EXPIRE" and k in value and seconds is not None:
+            ends[k] = ts + pd.Timedelta(seconds=int(seconds))
+        elif op in ("DEL", "UNLINK") or (op == "EVALSHA" and r["field"] == "release_lock" and value.get(k, r) == r["value"]):
+            value.pop(k, None)
+            ends.pop(k, None)
+        elif op in ("INCR", "DECR", "INCRBY") or (op == "EVALSHA" and r["field"] == "incr_below"):
             counted.add(k)
-            base = as_int(cur.get(k, "0"))
-            d = 1 if op == "INCR" else -1 if op == "DECR" else as_int(r["value"])
-            if base is None or d is None:
-                continue
-            cur[k] = str(base + d)
-    return {k for k in counted if k in cur}
-
-
-def deadlines(log):
-    """Keys that hold an expiry time still ahead when the log ends, with that time."""
-    st, end = {}, None
-    for r in log:
-        k = r["key"]
-        ts = pd.Timestamp(r["ts"]).tz_localize(None) if pd.Timestamp(r["ts"]).tzinfo else pd.Timestamp(r["ts"])
-        end = ts if end is None else max(end, ts)
-        if k in st and st[k] is not None and ts >= st[k]:
-            del st[k]
-        if r["op"] == "SET":
-            st[k] = None if r["ttl_s"] is None else ts + pd.Timedelta(seconds=int(r["ttl_s"]))
-        elif r["op"] == "EXPIRE" and k in st:
-            secs = r["ttl_s"] if r["ttl_s"] is not None else as_int(r["value"])
-            if secs is not None:
-                st[k] = ts + pd.Timedelta(seconds=int(secs))
-        elif r["op"] in ("DEL", "UNLINK"):
-            st.pop(k, None)
-    return {k: v for k, v in st.items() if v is not None and v > end}
+            now, n = as_int(value.get(k) or "0"), as_int(r["value"])
+            by = 1 if op == "INCR" else -1 if op == "DECR" else n if op == "INCRBY" else 1 if None not in (now, n) and now < n else None
+            if now is not None and by is not None:
+                value[k] = str(now + by)
+    return {k: (v, k in counted, ends.get(k)) for k, v in value.items() if k not in ends or ends[k] > ts}

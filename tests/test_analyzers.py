@@ -8,15 +8,15 @@ from itertools import groupby
 
 from strata.plans.search import article_analyzer_terms
 
+NO_BREAK = "\u00a0\u2007\u202f"
+
 
 def _runs(text: str, kinds: str) -> list[str]:
     return ["".join(g).lower() for ok, g in groupby(text, lambda c: unicodedata.category(c)[0] in kinds) if ok]
 
 
 def _whitespace(text: str) -> list[str]:
-    for c in "\x1c\x1d\x1e\x1f   ":
-        assert c not in text or c == " "
-    return ["".join(g) for space, g in groupby(text, lambda c: c.isspace() and c != " ") if not space]
+    return ["".join(g) for space, g in groupby(text, lambda c: c.isspace() and c not in NO_BREAK) if not space]
 
 
 def test_terms(spark, tiny):

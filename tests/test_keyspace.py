@@ -141,8 +141,14 @@ def test_key_slot_goldens(spark):
     assert list(got) == [14687, 12440, 13180, 10778, 10778]
 
 
+def test_string_keys_match_a_sequential_replay(spark, sf, log):
+    got = {r.key: (r.value, r.counted, r.expires_at and pd.Timestamp(r.expires_at)) for r in ks.string_keys(ks._log(spark, sf)).collect()}
+    assert got == replay.string_state(log)
+
+
 def test_state_rebuild_counters_and_expiries(spark, sf, log):
+    left = replay.string_state(log).values()
     summary = {r["type"]: r for r in ks.kv_state_rebuild(spark, sf).collect()}
-    assert summary["counters"]["n_keys"] == len(replay.counters_all(log))
-    assert summary["expiries"]["n_keys"] == len(replay.deadlines(log))
+    assert summary["counters"]["n_keys"] == sum(counted for _, counted, _ in left)
+    assert summary["expiries"]["n_keys"] == sum(end is not None for *_, end in left)
     assert set(summary) == {"strings", "counters", "hashes", "sets", "sorted_sets", "lists", "expiries"}

@@ -3,8 +3,9 @@
 Traversal is breadth-first and declarative: each hop is an equi-join of the
 frontier with the edge table on the middle vertex, followed by an anti-join
 against every pair already reached, so each ``(start, vertex)`` pair keeps
-only its shortest distance.  A vertex with very many in- or out-edges makes
-one join key heavy; adaptive execution splits such keys across tasks.
+only its shortest distance.  The edges and every hop are written, as all later
+hops read them.  A vertex with very many in- or out-edges makes one join key
+heavy; adaptive execution splits such keys across tasks.
 """
 
 from __future__ import annotations
@@ -12,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strata.operators.relational import materialised
+
 
 def latest_state_edges(events: DataFrame, src: str, dst: str, order: list[Column], is_on: Column) -> DataFrame:
     """Edges whose latest event (greatest ``order``) switches them on.
@@ -26,15 +29,15 @@ def latest_state_edges(events: DataFrame, src: str, dst: str, order: list[Column
 def reach_by_hops(edges: DataFrame, hops: int) -> DataFrame:
     """``(src, dst, hops)`` for every vertex ``dst != src`` whose shortest path
     from ``src`` has ``hops`` edges, for 1..``hops``."""
-    step = edges.filter(F.col("src") != F.col("dst")).select("src", "dst").distinct()
+    step = materialised(edges.filter(F.col("src") != F.col("dst")).select("src", "dst").distinct())
     frontier = step.select("src", "dst")
     seen = frontier
     levels = [frontier.withColumn("hops", F.lit(1))]
     for h in range(2, hops + 1):
-        nxt = (frontier.alias("f").join(step.alias("e"), F.col("f.dst") == F.col("e.src"))
-               .select(F.col("f.src").alias("src"), F.col("e.dst").alias("dst"))
-               .filter(F.col("src") != F.col("dst")).distinct()
-               .join(seen, ["src", "dst"], "left_anti"))
+        nxt = materialised(frontier.alias("f").join(step.alias("e"), F.col("f.dst") == F.col("e.src"))
+                           .select(F.col("f.src").alias("src"), F.col("e.dst").alias("dst"))
+                           .filter(F.col("src") != F.col("dst")).distinct()
+                           .join(seen, ["src", "dst"], "left_anti"))
         levels.append(nxt.withColumn("hops", F.lit(h)))
         seen = seen.unionByName(nxt)
         frontier = nxt

@@ -83,6 +83,25 @@ def global_rank(df: DataFrame, value: str, descending: bool = True, name: str =
     return numbered.join(firsts, value).drop("_rn")
 
 
+def numbered_within(df: DataFrame, group: list[str], order: list[str], name: str) -> DataFrame:
+    """Number the rows of each group from 1 in ``order``, without one task holding a whole group.
+
+    All rows are numbered in one go, by group and then by ``order``, and each group's first number is taken off.
+    """
+    numbered = consecutive_ids(df, [F.col(c) for c in [*group, *order]], "_id")
+    firsts = numbered.groupBy(*group).agg(F.min("_id").alias("_from"))
+    return numbered.join(firsts, group).withColumn(name, F.col("_id") - F.col("_from") + 1).drop("_id", "_from")
+
+
+def materialised(df: DataFrame) -> DataFrame:
+    """Write rows that several later steps read to the shared storage area, so that they are worked out once."""
+    from strata.session import new_location
+
+    path = new_location(df.sparkSession, "steps")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def with_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Add the columns of a one-row frame (such as a global aggregate) to every row.
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from strata.functions.hashing import cluster_slot
 from strata.functions.text import glob_to_like
 from strata.operators import keyed as K
-from strata.operators.relational import consecutive_ids, running_total
+from strata.operators.relational import consecutive_ids, numbered_within, running_total
 from strata.session import new_location
 from strata.sources.tables import read_table
 
@@ -219,12 +219,10 @@ def list_capped(spark: SparkSession, root: str, n: int = 100) -> DataFrame:
 
 def queue_match(spark: SparkSession, root: str) -> DataFrame:
     """Pair the n-th job pushed to each queue with its n-th blocking consumer, and the wait."""
-    log = _log(spark, root, _prefix("queue:jobs:"))
-    w = Window.partitionBy("key").orderBy("seq")
-    msgs = log.filter(F.col("op") == "RPUSH").select(
-        "key", F.row_number().over(w).cast("bigint").alias("n"), F.col("value").alias("message"), F.col("ts").alias("m_ts"))
-    cons = log.filter(F.col("op") == "BLPOP").select(
-        "key", F.row_number().over(w).cast("bigint").alias("n"), F.col("client").alias("consumer_client"), F.col("ts").alias("c_ts"))
+    log = _log(spark, root, _prefix("queue:jobs:")).filter(F.col("op").isin("RPUSH", "BLPOP"))
+    numbered = numbered_within(log.select("key", "op", "seq", "value", "client", "ts"), ["key", "op"], ["seq"], "n")
+    msgs = numbered.filter(F.col("op") == "RPUSH").select("key", "n", F.col("value").alias("message"), F.col("ts").alias("m_ts"))
+    cons = numbered.filter(F.col("op") == "BLPOP").select("key", "n", F.col("client").alias("consumer_client"), F.col("ts").alias("c_ts"))
     j = msgs.join(cons, ["key", "n"])
     return j.select("key", "n", "message", "consumer_client",
                     ((F.unix_micros("c_ts") - F.unix_micros("m_ts")) / F.lit(1e6)).alias("wait_seconds"))

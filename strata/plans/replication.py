@@ -127,6 +127,26 @@ def txid_subset(spark: SparkSession, root: str) -> DataFrame:
     return out.select("node_a", "node_b", missing.alias("n_missing"), (missing == 0).alias("subset"))
 
 
+def failover_losses(spark: SparkSession, root: str) -> DataFrame:
+    """For each primary and source, the replica that misses the fewest of its transactions, and each one it misses.
+
+    Without a replica of that source, ``promoted_node`` is null and every transaction is lost.
+    """
+    log = _log(spark, root)
+    is_primary = F.col("node").rlike("[ab]$")
+    held = log.filter(is_primary).groupBy(F.col("node").alias("primary_node"), "source", "txid").agg(
+        F.max("commit_ts").alias("commit_ts"), F.count_distinct("seq").alias("n_changes"))
+    copied = log.filter(~is_primary).select("source", "txid", F.col("node").alias("promoted_node")).distinct()
+    common = held.join(copied, ["source", "txid"]).groupBy("primary_node", "source", "promoted_node").agg(F.count("*").alias("n"))
+    # one row for each primary or replica of a source
+    candidates = held.select("primary_node", "source").distinct().join(copied.select("source", "promoted_node").distinct(), "source", "left")
+    shared = F.coalesce("n", F.lit(0))
+    promoted = candidates.join(common, ["primary_node", "source", "promoted_node"], "left").groupBy("primary_node", "source").agg(
+        F.min_by("promoted_node", F.struct(-shared, "promoted_node")).alias("promoted_node"))
+    lost = held.join(promoted, ["primary_node", "source"]).join(copied, ["source", "txid", "promoted_node"], "left_anti")
+    return lost.select("primary_node", "source", "txid", "promoted_node", "commit_ts", "n_changes")
+
+
 def replication_lag(spark: SparkSession, root: str, backlog: int = 1000) -> DataFrame:
     """Per node and source: transactions and seconds behind the source's head, and whether
     the node fell beyond the retained backlog."""
@@ -250,6 +270,19 @@ m AS (SELECT node_a, node_b,
 SELECT node_a, node_b, n_missing, n_missing = 0 AS subset FROM m
 """
 
+FAILOVER_LOSSES_SQL = """
+WITH h AS (SELECT node AS primary_node, source, txid, max(commit_ts) AS commit_ts, count(DISTINCT seq) AS n_changes
+           FROM row_changes WHERE right(node, 1) IN ('a', 'b') GROUP BY ALL),
+r AS (SELECT DISTINCT node, source, txid FROM row_changes WHERE right(node, 1) NOT IN ('a', 'b')),
+c AS (SELECT h.primary_node, h.source, n.node, count(*) FILTER (WHERE r.txid IS NULL) AS missing
+      FROM h JOIN (SELECT DISTINCT node, source FROM r) n USING (source)
+      LEFT JOIN r ON r.node = n.node AND r.source = h.source AND r.txid = h.txid GROUP BY ALL),
+p AS (SELECT primary_node, source, first(node ORDER BY missing, node) AS promoted_node FROM c GROUP BY ALL)
+SELECT h.primary_node, h.source, h.txid, p.promoted_node, h.commit_ts, h.n_changes
+FROM h LEFT JOIN p USING (primary_node, source) LEFT JOIN r ON r.node = p.promoted_node AND r.source = h.source AND r.txid = h.txid
+WHERE r.txid IS NULL
+"""
+
 REPLICATION_LAG_SQL = """
 WITH per AS (SELECT node, source, max(txid) AS last_txid, arg_max(commit_ts, txid) AS last_ts FROM row_changes GROUP BY 1, 2),
 head AS (SELECT source, max(txid) AS head_txid, arg_max(commit_ts, txid) AS head_ts FROM row_changes GROUP BY 1)

@@ -4,60 +4,79 @@ Articles may repeat as identical rows; every job counts a ``doc_id`` once.
 Bodies may carry HTML, which is stripped before tokenising (titles are
 tokenised as they are).  BM25 uses k1 = 1.2 and b = 0.75 with statistics over
 the whole corpus, taken before any filter.
+
+Searches scan the articles unless they are given the folder of an index that
+``article_index`` wrote; then they read only the postings of their own terms.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from strata.functions import porter
 from strata.functions.text import strip_markup, tokens, trigrams
 from strata.operators import search as S
-from strata.operators.relational import consecutive_ids
+from strata.operators.relational import consecutive_ids, materialised
 from strata.session import new_location
 from strata.sources.tables import read_table
 
 DEFAULT_QUERY = "ener oster mizenbra"
 K1, B = 1.2, 0.75
+TEXT_FIELDS = ("title", "body", "category", "tags")
 
 
 def _articles(spark: SparkSession, root: str, cols: list[str]) -> DataFrame:
     return read_table(spark, root, "articles", cols)
 
 
-def _body_scores(spark: SparkSession, root: str, query: str, keep: list[str] | None = None) -> DataFrame:
-    keep = keep or []
-    arts = _articles(spark, root, ["doc_id", "body", *keep])
-    return S.match(arts, "doc_id", "body", spark, query, markup=True, k1=K1, b=B, keep=keep)
+def _article_tokens(field: str) -> Column:
+    """The tokens of a text field of the articles; only bodies hold markup, and tags are read as one text."""
+    text = F.array_join(field, " ") if field == "tags" else F.col(field)
+    return tokens(strip_markup(text) if field == "body" else text)
+
+
+def _article_terms(spark: SparkSession, root: str, queries: dict[str, str], index: str | None = None) -> DataFrame:
+    """Where the terms of each field's query occur: from a written ``index`` if there is one, else by a scan of the articles."""
+    terms = {field: S.analysed_terms(spark, query) for field, query in queries.items()}
+    if index:
+        return S.indexed_terms(spark, index, terms)
+    return S.scanned_terms(_articles(spark, root, ["doc_id", *queries]), "doc_id", {f: (_article_tokens(f), t) for f, t in terms.items()})
+
 
+def _article_scores(spark: SparkSession, root: str, queries: dict[str, str], index: str | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Every matching article with its unrounded BM25 score for each field, null where none matches, and the columns to ``keep``."""
+    scores = S.field_scores(_article_terms(spark, root, queries, index), queries, K1, B)
+    if not keep:
+        return scores
+    return scores.join(_articles(spark, root, ["doc_id", *keep]), "doc_id").dropDuplicates(["doc_id"])
 
-def article_search_top10(spark: SparkSession, root: str, query: str = DEFAULT_QUERY) -> DataFrame:
+
+def article_search_top10(spark: SparkSession, root: str, query: str = DEFAULT_QUERY, index: str | None = None) -> DataFrame:
     """Top ten English articles with at least 100 views for a free-text body query, by BM25.
 
     Statistics cover the whole corpus; the language and views filters only
     select candidates afterwards.  The top-k is a distributed
     ``TakeOrderedAndProject`` over the scored rows.
     """
-    scored = _body_scores(spark, root, query, keep=["lang", "views"])
+    scored = _article_scores(spark, root, {"body": query}, index, ("lang", "views"))
     cand = scored.filter((F.col("lang") == "en") & (F.col("views") >= 100))
-    top = cand.select("doc_id", F.round("score", 6).alias("score")).orderBy(F.desc("score"), F.asc("doc_id")).limit(10)
+    top = cand.select("doc_id", F.round("body", 6).alias("score")).orderBy(F.desc("score"), F.asc("doc_id")).limit(10)
     return top.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("score"), F.asc("doc_id"))).cast("int"))
 
 
-def article_match(spark: SparkSession, root: str, query: str = DEFAULT_QUERY) -> DataFrame:
+def article_match(spark: SparkSession, root: str, query: str = DEFAULT_QUERY, index: str | None = None) -> DataFrame:
     """Every article whose body holds a query term, with its BM25 score (6 places)."""
-    return _body_scores(spark, root, query).select("doc_id", F.round("score", 6).alias("score"))
+    return _article_scores(spark, root, {"body": query}, index).select("doc_id", F.round("body", 6).alias("score"))
 
 
-def article_score_explain(spark: SparkSession, root: str, query: str = DEFAULT_QUERY) -> DataFrame:
+def article_score_explain(spark: SparkSession, root: str, query: str = DEFAULT_QUERY, index: str | None = None) -> DataFrame:
     """Per matching article and query term: tf, df, idf, dl, avgdl and BM25 contribution."""
-    terms = S.analysed_terms(spark, query)
-    per_doc = S.materialised(
-        S.per_document(_articles(spark, root, ["doc_id", "body"]), "doc_id", F.col("body"), terms, markup=True))
-    rows = S.bm25_term_rows(per_doc, terms, K1, B)
+    rows = S.bm25_contributions(_article_terms(spark, root, {"body": query}, index), K1, B)
     return rows.select("doc_id", "term", F.col("tf").cast("int"), F.col("df").cast("bigint"), "idf",
                        F.col("dl").cast("int"), "avgdl", "contribution")
 
@@ -70,87 +89,118 @@ def article_match_count(spark: SparkSession, root: str, query: str = DEFAULT_QUE
                        F.count_if(F.exists("tfs", lambda x: x > 0)).alias("n_match"))
 
 
-def article_newest_matches(spark: SparkSession, root: str, query: str = "ener") -> DataFrame:
+def article_newest_matches(spark: SparkSession, root: str, query: str = "ener", index: str | None = None) -> DataFrame:
     """The 20 newest matching articles (nulls last), then by score and doc_id."""
-    scored = _body_scores(spark, root, query, keep=["published"]).select(
-        "doc_id", "published", F.round("score", 6).alias("score"))
+    scored = _article_scores(spark, root, {"body": query}, index, ("published",)).select(
+        "doc_id", "published", F.round("body", 6).alias("score"))
     order = [F.desc_nulls_last("published"), F.desc("score"), F.asc("doc_id")]
     top = scored.orderBy(*order).limit(20)
     return top.withColumn("position", F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
-def article_bool_search(spark: SparkSession, root: str, query: str = "ener oster") -> DataFrame:
+def article_bool_search(spark: SparkSession, root: str, query: str = "ener oster", index: str | None = None) -> DataFrame:
     """bool query: ``must`` match the body (scored), ``filter`` category 'tech' and views >= 500 (score 0)."""
-    scored = _body_scores(spark, root, query, keep=["category", "views"])
+    scored = _article_scores(spark, root, {"body": query}, index, ("category", "views"))
     must_and_filter = scored.filter((F.col("category") == "tech") & (F.col("views") >= 500))
-    return must_and_filter.select("doc_id", F.round(F.col("score") + F.lit(0.0), 6).alias("score"))
+    return must_and_filter.select("doc_id", F.round("body", 6).alias("score"))
+
+
+def article_bool_clauses(spark: SparkSession, root: str, must: str = DEFAULT_QUERY, should: str | None = "talo elly",
+                         must_not: Column | None = None, only: Column | None = None, index: str | None = None) -> DataFrame:
+    """Boolean search: bodies must match ``must``, titles that match ``should`` score higher, and neither
+    ``must_not`` (by default releases) nor ``only`` (by default English) changes a score.
+
+    Where ``must_not`` is null nothing is excluded; where ``only`` is null the article fails.
+    """
+    excluded = F.col("category") == "release" if must_not is None else must_not
+    wanted = F.col("lang") == "en" if only is None else only
+    queries = {"body": must} | ({"title": should} if should else {})
+    scored = _article_scores(spark, root, queries, index, ("category", "lang")).filter(F.col("body").isNotNull())
+    score = F.col("body") + (F.coalesce("title", F.lit(0.0)) if should else F.lit(0.0))
+    return scored.filter(wanted & ~F.coalesce(excluded, F.lit(False))).select("doc_id", F.round(score, 6).alias("score"))
+
+
+def _best_field(scores: dict[str, Column]) -> Column:
+    return F.round(F.greatest(*(F.coalesce(s, F.lit(0.0)) for s in scores.values())), 6)
 
 
 def article_multi_match(spark: SparkSession, root: str, query: str = "ener oster",
-                        boosts: dict[str, float] | None = None) -> DataFrame:
-    """multi_match over title (boost 3) and body: the best boosted field scores the article.
+                        boosts: dict[str, float] | None = None, index: str | None = None) -> DataFrame:
+    """Search title (boost 3) and body at once: the best boosted field scores the article.
 
     Each field keeps its own N, df and avgdl.  The title is tokenised without
     markup stripping.
     """
     boosts = boosts or {"title": 3.0, "body": 1.0}
+    scored = _article_scores(spark, root, dict.fromkeys(boosts, query), index)
+    return scored.select("doc_id", _best_field({f: F.col(f) * boost for f, boost in boosts.items()}).alias("score"))
+
+
+def article_search_all_fields(spark: SparkSession, root: str, query: str = "ener tech", index: str | None = None) -> DataFrame:
+    """Search every text field at once: the best field's score, and which fields hold a query term."""
+    fields = {f: F.col(f) for f in sorted(TEXT_FIELDS)}
+    scored = _article_scores(spark, root, dict.fromkeys(fields, query), index)
+    matching = F.array_compact(F.array(*(F.when(s.isNotNull(), F.lit(f)) for f, s in fields.items())))
+    return scored.select("doc_id", _best_field(fields).alias("score"), matching.alias("fields"))
+
+
+def storefront_search(spark: SparkSession, root: str, query: str = "ener draness", most: float = 1500) -> DataFrame:
+    """Products in stock for at most ``most`` that match in name (counted twice) or description: best match
+    first, then best-selling."""
     terms = S.analysed_terms(spark, query)
-    arts = _articles(spark, root, ["doc_id", *boosts])
-    per_field = []
-    for field, boost in boosts.items():
-        per_doc = S.materialised(S.per_document(arts, "doc_id", F.col(field), terms, markup=(field == "body")))
-        per_field.append(S.bm25_scores(per_doc, terms, K1, B).select("doc_id", (F.col("score") * boost).alias(field)))
-    joined = per_field[0]
-    for other in per_field[1:]:
-        joined = joined.join(other, "doc_id", "full_outer")
-    best = F.greatest(*[F.coalesce(F.col(f), F.lit(0.0)) for f in boosts])
-    return joined.select("doc_id", F.round(best, 6).alias("score"))
+    products = read_table(spark, root, "products", ["product_id", "product_name", "description", "price", "attributes"])
+    found = S.field_scores(S.scanned_terms(products, "product_id", {f: (tokens(F.col(f)), terms) for f in ("product_name", "description")}),
+                           ["product_name", "description"], K1, B)
+    scored = found.select(F.col("doc_id").alias("product_id"), _best_field({"name": F.col("product_name") * 2, "text": F.col("description")}).alias("score"))
+    document = F.try_parse_json("attributes")
+    in_stock = (F.schema_of_variant(document).startswith("OBJECT")
+                & (F.schema_of_variant(F.try_variant_get(document, "$.in_stock", "variant")) == "BOOLEAN")
+                & F.try_variant_get(document, "$.in_stock", "boolean"))
+    offered = scored.join(products.filter((F.col("price") <= most) & in_stock).select("product_id"), "product_id")
+    sales = read_table(spark, root, "purchase_lines", ["product_id", "quantity"]).groupBy("product_id").agg(F.sum("quantity").alias("sold"))
+    rows = offered.join(sales, "product_id", "left").select(
+        "product_id", "score", F.coalesce("sold", F.lit(0)).cast("long").alias("sales_count"))
+    ranked = consecutive_ids(rows, [F.desc("score"), F.desc("sales_count"), F.asc("product_id")], "rank")
+    return ranked.withColumn("rank", F.col("rank").cast("int"))
 
 
 def article_function_score(spark: SparkSession, root: str, query: str = DEFAULT_QUERY,
-                           now: str = "2026-04-01") -> DataFrame:
+                           now: str = "2026-04-01", index: str | None = None) -> DataFrame:
     """BM25 times log10(1 + 1.2 * views) times a Gaussian decay (scale 30 days, decay 0.5)."""
-    scored = _body_scores(spark, root, query, keep=["views", "published"])
+    scored = _article_scores(spark, root, {"body": query}, index, ("views", "published"))
     popularity = F.log10(F.lit(1.0) + F.lit(1.2) * F.coalesce(F.col("views"), F.lit(1)).cast("double"))
     d = F.abs(F.datediff(F.col("published"), F.to_date(F.lit(now)))).cast("double")
     recency = F.when(F.col("published").isNull(), F.lit(1.0)).otherwise(F.pow(F.lit(0.5), F.pow(d / F.lit(30.0), 2)))
-    out = scored.select("doc_id", F.col("score").alias("bm25"), popularity.alias("popularity"), recency.alias("recency"))
+    out = scored.select("doc_id", F.col("body").alias("bm25"), popularity.alias("popularity"), recency.alias("recency"))
     return out.withColumn("score", F.round(F.col("bm25") * F.col("popularity") * F.col("recency"), 6))
 
 
-def article_phrase(spark: SparkSession, root: str, phrase: str = "the harkamiation") -> DataFrame:
+def article_phrase(spark: SparkSession, root: str, phrase: str = "the harkamiation", index: str | None = None) -> DataFrame:
     """Articles whose body holds the phrase with its words adjacent and in order, and how often."""
     terms = list(spark.range(1).select(tokens(F.lit(phrase)).alias("t")).first()["t"])
+    if index:
+        return S.indexed_phrases(spark, index, "body", terms).select("doc_id", F.col("phrase_freq").cast("int"))
     arts = _articles(spark, root, ["doc_id", "body"])
-    freq = arts.select("doc_id", S.phrase_frequency(tokens(strip_markup(F.col("body"))), terms).alias("phrase_freq"))
-    return freq.filter(F.col("phrase_freq") > 0).dropDuplicates(["doc_id"]).select(
+    freq = F.transform(F.array(_article_tokens("body")), lambda toks: S.phrase_frequency(toks, terms))
+    found = arts.select("doc_id", F.explode(freq).alias("phrase_freq"))
+    return found.filter(F.col("phrase_freq") > 0).dropDuplicates(["doc_id"]).select(
         "doc_id", F.col("phrase_freq").cast("int"))
 
 
-def _distinct_article_fields(spark: SparkSession, root: str) -> DataFrame:
-    arts = _articles(spark, root, ["doc_id", "title", "body"])
-    return arts.dropDuplicates(["doc_id"])
+def article_index(spark: SparkSession, root: str, fields: Iterable[str] = ("title", "body")) -> str:
+    """Write the inverted index of the articles and return its folder, which the searches take as ``index``.
 
+    Searches of other fields than title and body need an index with those ``fields``.
+    """
+    location = new_location(spark, "article_index")
+    articles = _articles(spark, root, ["doc_id", *fields]).dropDuplicates(["doc_id"])
+    S.write_index(articles, "doc_id", {f: _article_tokens(f) for f in fields}, location)
+    return location
 
-def article_index_build(spark: SparkSession, root: str) -> DataFrame:
-    """Build the inverted index of titles and bodies and write it as three tables.
 
-    Writes postings sorted by (field, term) so each file covers a term range
-    and a term lookup reads few row groups, plus per-term document frequency
-    and per-field document count and mean length.  Returns the postings.
-    """
-    arts = _distinct_article_fields(spark, root)
-    post = S.postings(arts, "doc_id", {
-        "title": tokens(F.col("title")),
-        "body": tokens(strip_markup(F.col("body"))),
-    })
-    loc = new_location(spark, "article_index")
-    post.repartitionByRange("field", "term").sortWithinPartitions("field", "term", "doc_id") \
-        .write.parquet(f"{loc}/postings")
-    written = spark.read.parquet(f"{loc}/postings")
-    S.term_statistics(written).write.parquet(f"{loc}/term_stats")
-    S.field_statistics(written).write.parquet(f"{loc}/field_stats")
-    return written.select("field", "term", "doc_id", "tf", "dl", "positions")
+def article_index_build(spark: SparkSession, root: str) -> DataFrame:
+    """Build the inverted index of titles and bodies and return its postings."""
+    return spark.read.parquet(f"{article_index(spark, root)}/postings").select("field", "term", "doc_id", "tf", "dl", "positions")
 
 
 # The stop words removed by the English chain.
@@ -187,25 +237,33 @@ def article_analyzer_terms(spark: SparkSession, root: str) -> DataFrame:
     return per_doc.groupBy("field", "analyzer", "term").agg(F.count("*").alias("doc_freq"), F.sum("n").alias("n_occurrences"))
 
 
-def article_infix_like(spark: SparkSession, root: str, pattern: str = "quabel") -> DataFrame:
+def article_trigrams(spark: SparkSession, root: str) -> str:
+    """Write the trigrams of all article bodies as a table sorted by trigram, and return its folder.
+
+    A body of fewer than three characters counts as one trigram.
+    """
+    location = new_location(spark, "article_trigrams")
+    last = F.greatest(F.length("body") - 2, F.lit(1))
+    grams = F.array_distinct(F.transform(F.sequence(F.lit(1), last), lambda i: F.substring("body", i, 3)))
+    rows = _articles(spark, root, ["doc_id", "body"]).filter("body is not null").select("doc_id", F.explode(grams).alias("gram"))
+    rows.repartitionByRange("gram", "doc_id").sortWithinPartitions("gram", "doc_id").write.parquet(location)
+    return location
+
+
+def article_infix_like(spark: SparkSession, root: str, pattern: str = "quabel", trigrams_at: str | None = None) -> DataFrame:
     """Bodies containing ``pattern`` anywhere (``LIKE '%pattern%'``, case-sensitive).
 
-    Patterns of three or more characters are served through a trigram table:
-    documents holding every trigram of the pattern are the candidates (a
-    semi-join against the pattern's trigrams), and ``contains`` rechecks them.
-    The result equals a plain substring scan.
+    With the folder of a trigram table, only bodies that hold every trigram of the pattern are
+    searched; without one, all are. The result is the same.
     """
-    arts = _articles(spark, root, ["doc_id", "body"]).filter(F.col("body").isNotNull())
-    if len(pattern) < 3:
-        return arts.filter(F.col("body").contains(pattern)).select("doc_id").distinct()
-    pat_grams = sorted({pattern[i:i + 3] for i in range(len(pattern) - 2)})
-    grams = arts.select("doc_id", F.explode(F.array_distinct(F.transform(
-        F.sequence(F.lit(1), F.greatest(F.length("body") - 2, F.lit(1))),
-        lambda i: F.substring("body", i, 3)))).alias("gram"))
-    wanted = spark.createDataFrame([(g,) for g in pat_grams], "gram string")
-    cand = (grams.join(F.broadcast(wanted), "gram").groupBy("doc_id").agg(F.count_distinct("gram").alias("n"))
-            .filter(F.col("n") == len(pat_grams)))
-    return cand.join(arts, "doc_id").filter(F.col("body").contains(pattern)).select("doc_id").distinct()
+    arts = _articles(spark, root, ["doc_id", "body"]).filter(F.col("body").contains(pattern))
+    if trigrams_at:
+        grams = sorted({pattern[i:i + 3] for i in range(len(pattern) - 2)})
+        held = F.col("gram").isin(grams) if grams else F.col("gram").contains(pattern)
+        candidates = (spark.read.parquet(trigrams_at).filter(held).groupBy("doc_id").agg(F.count_distinct("gram").alias("n"))
+                      .filter(F.col("n") >= max(1, len(grams))))
+        arts = arts.join(candidates, "doc_id", "left_semi")
+    return arts.select("doc_id").distinct()
 
 
 def product_fulltext(spark: SparkSession, root: str, query: str = "ener oster") -> DataFrame:
@@ -213,7 +271,7 @@ def product_fulltext(spark: SparkSession, root: str, query: str = "ener oster")
     terms = S.analysed_terms(spark, query)
     prods = read_table(spark, root, "products", ["product_id", "product_name", "description"])
     text = F.concat_ws(" ", F.coalesce("product_name", F.lit("")), F.coalesce("description", F.lit("")))
-    per_doc = S.materialised(S.per_document(prods, "product_id", text, terms))
+    per_doc = materialised(S.per_document(prods, "product_id", text, terms))
     scores = S.tfidf_scores(per_doc, terms)
     return scores.select(F.col("doc_id").alias("product_id"), F.round("score", 6).alias("score"))
 
@@ -230,7 +288,8 @@ def product_name_fuzzy(spark: SparkSession, root: str, threshold: float = 0.3) -
     trigram ids, are pruned by those bounds and deduplicated, and only then
     meet their full (sorted integer) trigram sets for the exact check.  A
     trigram shared by many prefixes is a heavy join key, which adaptive
-    execution splits.
+    execution splits. Products with the same trigrams are compared as one, so
+    equal names form no pairs.
     """
     prods = read_table(spark, root, "products", ["product_id", "product_name"]).filter(F.col("product_name").isNotNull())
     grams = prods.select("product_id", trigrams(F.col("product_name")).alias("g")).filter(F.size("g") > 0)
@@ -238,7 +297,9 @@ def product_name_fuzzy(spark: SparkSession, root: str, threshold: float = 0.3) -
     freq = flat.groupBy("gram").agg(F.count(F.lit(1)).alias("f"))
     # integer ids in the global order (rarest first), so sets are sorted int arrays
     ids = consecutive_ids(freq, [F.col("f"), F.col("gram")], "gid").select("gram", F.col("gid").cast("int"))
-    ordered = flat.join(ids, "gram").groupBy("product_id").agg(F.sort_array(F.collect_list("gid")).alias("s"))
+    products = materialised(flat.join(ids, "gram").groupBy("product_id").agg(F.sort_array(F.collect_list("gid")).alias("s")))
+    # from here on a set of trigrams goes by the smallest product_id that has it
+    ordered = materialised(products.groupBy("s").agg(F.min("product_id").alias("product_id")))
     n = F.size("s")
     prefix_len = n - F.ceil(F.lit(threshold) * n - F.lit(1e-9)).cast("int") + 1
     with_prefix = ordered.select("product_id", "s", n.alias("n"), F.slice("s", 1, prefix_len).alias("p"))
@@ -267,8 +328,13 @@ def product_name_fuzzy(spark: SparkSession, root: str, threshold: float = 0.3) -
         F.struct(F.col("pb").alias("pa"), F.col("pa").alias("pb"), "sim"))).alias("x")).select("x.*")
     best = both.groupBy("pa").agg(F.min_by("pb", F.struct(-F.col("sim"), F.col("pb"))).alias("pb"),
                                   F.max("sim").alias("similarity"))
-    return best.select(F.col("pa").alias("product_id"), F.col("pb").alias("best_match_id"),
-                       F.round("similarity", 6).alias("similarity"))
+    members = products.join(ordered.withColumnRenamed("product_id", "first"), "s").select("product_id", "first")
+    second = members.filter("product_id != first").groupBy("first").agg(F.min("product_id").alias("second"))
+    twin = F.when(F.col("product_id") != F.col("first"), F.col("first")).otherwise(F.col("second"))
+    matched = members.join(second, "first", "left").join(best.withColumnRenamed("pa", "first"), "first", "left").select(
+        "product_id", F.coalesce(twin, "pb").alias("best_match_id"),
+        F.when(twin.isNotNull(), 1.0).otherwise(F.round("similarity", 6)).alias("similarity"))
+    return matched.filter("best_match_id is not null")
 
 
 def article_category_terms(spark: SparkSession, root: str) -> DataFrame:
@@ -372,6 +438,53 @@ SELECT s.doc_id, round(s.score, 6) AS score FROM scores s JOIN docs d USING (doc
 WHERE d.category = 'tech' AND d.views >= 500
 """
 
+
+
+def _field_bm25_sql(table: str, key: str, tokens_by_field: dict[str, str], terms_by_field: dict[str, list[str]]) -> str:
+    """BM25 of several fields, each with its own statistics: ``scores`` has the key, field and score."""
+    fields = " UNION ALL ".join(f"SELECT {key}, '{f}' AS field, {toks} AS ts, {terms_by_field[f]} AS wanted FROM {table}" for f, toks in tokens_by_field.items())
+    return f"""
+f AS (SELECT *, len(ts) AS dl FROM ({fields}) WHERE len(ts) > 0),
+fs AS (SELECT field, count(*) AS n, avg(dl) AS avgdl FROM f GROUP BY field),
+ft AS (SELECT {key}, field, dl, term, len(list_filter(ts, lambda x: x = term)) AS tf FROM (SELECT *, unnest(wanted) AS term FROM f)),
+fd AS (SELECT field, term, count(*) AS df FROM ft WHERE tf > 0 GROUP BY field, term),
+scores AS (SELECT {key}, field, sum(ln(1 + (n - df + 0.5) / (df + 0.5)) * tf * 2.2 / (tf + 1.2 * (0.25 + 0.75 * dl / avgdl))) AS score
+           FROM ft JOIN fd USING (field, term) JOIN fs USING (field) WHERE tf > 0 GROUP BY {key}, field)"""
+
+
+def _words_sql(text: str) -> str:
+    return rf"list_transform(regexp_extract_all(coalesce({text}, ''), '[\p{{L}}\p{{N}}]+'), lambda t: lower(t))"
+
+
+ARTICLE_MULTI_MATCH_SQL = "WITH " + _ARTICLE_TOKENS_SQL + "," + _field_bm25_sql(
+    "toks", "doc_id", {"title": _words_sql("title"), "body": "toks"}, dict.fromkeys(["title", "body"], ["ener", "oster"])) + """
+SELECT doc_id, round(max(score * CASE field WHEN 'title' THEN 3 ELSE 1 END), 6) AS score FROM scores GROUP BY doc_id
+"""
+
+ARTICLE_BOOL_CLAUSES_SQL = "WITH " + _ARTICLE_TOKENS_SQL + "," + _field_bm25_sql(
+    "toks", "doc_id", {"title": _words_sql("title"), "body": "toks"}, {"title": ["talo", "elly"], "body": ["ener", "oster", "mizenbra"]}) + """
+SELECT b.doc_id, round(b.score + coalesce(t.score, 0), 6) AS score
+FROM (SELECT * FROM scores WHERE field = 'body') b LEFT JOIN (SELECT * FROM scores WHERE field = 'title') t USING (doc_id) JOIN docs d USING (doc_id)
+WHERE d.lang = 'en' AND d.category IS DISTINCT FROM 'release'
+"""
+
+ARTICLE_SEARCH_ALL_FIELDS_SQL = "WITH " + _ARTICLE_TOKENS_SQL + "," + _field_bm25_sql(
+    "toks", "doc_id", {"title": _words_sql("title"), "body": "toks", "category": _words_sql("category"), "tags": _words_sql("array_to_string(tags, ' ')")},
+    dict.fromkeys(TEXT_FIELDS, ["ener", "tech"])) + """
+SELECT doc_id, round(max(score), 6) AS score, list(field ORDER BY field) AS fields FROM scores GROUP BY doc_id
+"""
+
+STOREFRONT_SEARCH_SQL = "WITH " + _field_bm25_sql(
+    "products", "product_id", {"name": _words_sql("product_name"), "text": _words_sql("description")}, dict.fromkeys(["name", "text"], ["ener", "draness"])) + """,
+best AS (SELECT product_id, round(max(score * CASE field WHEN 'name' THEN 2 ELSE 1 END), 6) AS score FROM scores GROUP BY product_id),
+sales AS (SELECT product_id, sum(quantity) AS sold FROM purchase_lines GROUP BY product_id),
+offered AS (SELECT product_id, score, CAST(coalesce(sold, 0) AS BIGINT) AS sales_count
+            FROM best JOIN products USING (product_id) LEFT JOIN sales USING (product_id)
+            WHERE price <= 1500 AND CASE WHEN json_valid(attributes) THEN json_type(attributes) = 'OBJECT' AND json_type(attributes, '$.in_stock') = 'BOOLEAN'
+                                         AND json_extract_string(attributes, '$.in_stock') = 'true' END)
+SELECT *, CAST(row_number() OVER (ORDER BY score DESC, sales_count DESC, product_id) AS INTEGER) AS rank FROM offered
+"""
+
 ARTICLE_FUNCTION_SCORE_SQL = "WITH " + _bm25_sql(["ener", "oster", "mizenbra"]) + """,
 f AS (
   SELECT s.doc_id, s.score AS bm25, log10(1 + 1.2 * coalesce(d.views, 1)) AS popularity,

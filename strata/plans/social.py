@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators.graph import latest_state_edges, reach_by_hops
-from strata.operators.relational import top_n_per_group
+from strata.operators.relational import materialised, top_n_per_group
 from strata.sources.tables import read_table
 
 FEED_SIZE = 20
@@ -56,7 +56,7 @@ def follower_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def follow_reach(spark: SparkSession, root: str, hops: int = 3) -> DataFrame:
     """Per user with an outgoing edge, how many others lie at shortest distance 1, 2 and 3."""
-    edges = follow_edges(spark, root)
+    edges = materialised(follow_edges(spark, root))
     reach = reach_by_hops(edges, hops)
     counts = reach.groupBy(F.col("src").alias("user_id")).pivot("hops", list(range(1, hops + 1))).count()
     users = edges.select(F.col("src").alias("user_id")).distinct()

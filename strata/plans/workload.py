@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from strata.operators.relational import running_total
+from strata.operators.relational import materialised, running_total
 from strata.sources.tables import read_table
 
 
@@ -102,13 +102,14 @@ def threshold_alerts(spark: SparkSession, root: str, p99_warn: float = 1000, p99
                      drop_warn: float = 0.2, drop_crit: float = 0.5) -> DataFrame:
     """Hourly alerts on nearest-rank p99 latency and on drops in statement rate."""
     s = _stmts(spark, root, ["ts", "duration_ms"]).withColumn("hour", F.date_trunc("hour", "ts"))
-    w = Window.partitionBy("hour")
-    ranked = s.select("hour", "duration_ms",
-                      F.row_number().over(w.orderBy("duration_ms")).alias("rn"),
-                      F.count(F.lit(1)).over(w).alias("n"))
+    # equal durations are counted together and ranked by running totals, so no task sorts a whole hour
+    values = s.groupBy(F.unix_seconds("hour").alias("hour"), "duration_ms").agg(F.count("*").alias("n"))
+    ranked = running_total(values, [F.col("hour"), F.col("duration_ms")], "n", "upto")
+    hours = ranked.groupBy("hour").agg(F.sum("n").alias("n_hour"), F.max("upto").alias("end"))
     # nearest rank: position ceil(0.99 * n), in integer arithmetic
-    p99 = ranked.filter(F.col("rn") == F.expr("(99 * n + 99) div 100")).select(
-        "hour", F.lit("p99_ms").alias("metric"), F.col("duration_ms").alias("value"))
+    at_rank = F.col("upto") - F.col("end") + F.col("n_hour") >= F.expr("(99 * n_hour + 99) div 100")
+    p99 = ranked.join(hours, "hour").filter(at_rank).groupBy("hour").agg(F.min("duration_ms").alias("value")).select(
+        F.timestamp_seconds("hour").alias("hour"), F.lit("p99_ms").alias("metric"), "value")
     p99 = p99.withColumn("level", F.when(F.col("value") > p99_crit, "critical").when(F.col("value") > p99_warn, "warning"))
     counts = s.groupBy("hour").agg(F.count(F.lit(1)).alias("n"))
     prev = counts.select((F.col("hour") + F.expr("INTERVAL 1 HOUR")).alias("hour"), F.col("n").alias("n_prev"))
@@ -198,8 +199,8 @@ def wait_cycles(spark: SparkSession, root: str, max_len: int = 4) -> DataFrame:
     Bounded self-joins of the edge table within one snapshot; a cycle is
     emitted only from its least pid, so each appears once, in edge order.
     """
-    edges = blocking_pairs(spark, root).select("snap_ts", "node", F.col("blocked_pid").alias("a"),
-                                               F.col("blocking_pid").alias("b")).distinct()
+    edges = materialised(blocking_pairs(spark, root).select(
+        "snap_ts", "node", F.col("blocked_pid").alias("a"), F.col("blocking_pid").alias("b")).distinct())
     snap = ["snap_ts", "node"]
     paths = edges.filter(F.col("b") > F.col("a")).select(*snap, F.array("a", "b").alias("path"))
     found = []

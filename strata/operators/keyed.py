@@ -19,7 +19,7 @@ time, never its history.
 
 from __future__ import annotations
 
-from typing import Callable, Iterable, Iterator
+from typing import Iterable, Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -147,6 +147,3 @@ def py_int64(text) -> int | None:
         return None
     v = int(t)
     return v if -(2 ** 63) <= v < 2 ** 63 else None
-
-
-FoldFactory = Callable[[], Fold]

@@ -112,11 +112,6 @@ def with_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
     return df.select("*", *[s[c].alias(c) for c in one_row.columns])
 
 
-def distinct_rows(df: DataFrame, key: list[str] | None = None) -> DataFrame:
-    """Drop repeated rows; with ``key``, rows equal on it are known copies and one is kept."""
-    return df.dropDuplicates(key) if key else df.dropDuplicates()
-
-
 def running_total(df: DataFrame, order: list[Column], value: str, name: str = "running",
                   partitions: int | None = None) -> DataFrame:
     """Running sum of ``value`` in ``order`` over the whole frame, as a distributed prefix sum.

@@ -6,10 +6,11 @@ the session's storage root and returns rows read back from it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.operators import mutate as M
+from strata.session import new_location
 from strata.sources.tables import read_table
 
 
@@ -151,6 +152,16 @@ def caseless_email_lookup(spark: SparkSession, root: str) -> DataFrame:
 # Loading under declared types and keys, with a quarantine of rejected rows.
 # ---------------------------------------------------------------------------
 
+# The declared columns of the shop's tables.
+SHOP_SCHEMAS = {
+    "accounts": "user_id bigint, username string, email string, first_name string, last_name string, created_at timestamp, "
+                "updated_at timestamp, status string, age smallint, country_code string",
+    "products": "product_id bigint, product_name string, category string, price decimal(10,2), stock_quantity bigint, description string, "
+                "tags array<string>, attributes string, reviews array<struct<user:string,rating:int,comment:string>>, created_at timestamp",
+    "purchases": "order_id bigint, user_id bigint, order_date timestamp, total_amount decimal(10,2), status string, shipping_country string, "
+                 "created_at timestamp",
+    "purchase_lines": "item_id bigint, order_id bigint, product_id bigint, quantity int, unit_price decimal(10,2)",
+}
 ACCOUNT_STATUSES = ["active", "inactive", "suspended"]
 ORDER_STATUSES = ["pending", "processing", "shipped", "delivered", "cancelled"]
 
@@ -163,11 +174,14 @@ def _rules(df: DataFrame, rules: list) -> DataFrame:
     return df.withColumn("_broken", F.filter(F.array(*rules), lambda x: x.isNotNull()))
 
 
+def _apart(key: str, others: list[str]):
+    """Parts rows with a null key, so that they don't all meet in one task."""
+    return F.when(F.col(key).isNull(), F.xxhash64(*others))
+
+
 def _dup(df: DataFrame, key: str, order: list[str]) -> DataFrame:
     """Flag all but one row per non-null key (the first by ``order``) as a duplicate key."""
-    from pyspark.sql import Window
-
-    w = Window.partitionBy(key).orderBy(*order)
+    w = Window.partitionBy(key, _apart(key, order)).orderBy(*order)
     return df.withColumn("_dup", F.when(F.col(key).isNotNull() & (F.row_number().over(w) > 1), F.lit("duplicate_key")))
 
 
@@ -187,10 +201,8 @@ def shop_tables_load(spark: SparkSession, root: str) -> DataFrame:
     A rejected parent counts as missing for its children.  Returns one row
     per (table, row key, broken rule) with the number of input rows.
     """
-    from strata.session import new_location
-
     loc = new_location(spark, "shop_load")
-    acc = read_table(spark, root, "accounts")
+    acc = read_table(spark, root, "accounts", schema=SHOP_SCHEMAS["accounts"])
     acc = _rules(acc, [
         _rule("user_id_null", F.col("user_id").isNull()),
         _rule("username_null", F.col("username").isNull()),
@@ -201,9 +213,7 @@ def shop_tables_load(spark: SparkSession, root: str) -> DataFrame:
         _rule("age_out_of_range", F.col("age").isNotNull() & ((F.col("age") < 0) | (F.col("age") > 255))),
         _rule("country_code_too_long", F.length("country_code") > 2),
     ])
-    from pyspark.sql import Window
-
-    uname = Window.partitionBy(F.lower("username")).orderBy("user_id")
+    uname = Window.partitionBy(F.lower("username"), _apart("username", ["user_id"])).orderBy("user_id")
     acc = acc.withColumn("_broken", F.when(
         F.col("username").isNotNull() & (F.row_number().over(uname) > 1),
         F.array_append("_broken", F.lit("duplicate_username"))).otherwise(F.col("_broken")))
@@ -211,7 +221,7 @@ def shop_tables_load(spark: SparkSession, root: str) -> DataFrame:
     acc_ok, acc_bad = _split(acc, "user_id")
     acc_ok = acc_ok.withColumn("status", F.lower("status")).withColumn("age", F.col("age").cast("short"))
 
-    prod = read_table(spark, root, "products")
+    prod = read_table(spark, root, "products", schema=SHOP_SCHEMAS["products"])
     prod = _rules(prod, [
         _rule("product_id_out_of_range", (F.col("product_id") < 1) | (F.col("product_id") > 4294967295)),
         _rule("product_name_null", F.col("product_name").isNull()),
@@ -222,7 +232,7 @@ def shop_tables_load(spark: SparkSession, root: str) -> DataFrame:
     prod = _dup(prod, "product_id", ["product_name", "created_at"])
     prod_ok, prod_bad = _split(prod, "product_id")
 
-    pur = read_table(spark, root, "purchases")
+    pur = read_table(spark, root, "purchases", schema=SHOP_SCHEMAS["purchases"])
     known_users = acc_ok.select("user_id").withColumn("_u", F.lit(True))
     pur = pur.join(known_users, "user_id", "left")
     pur = _rules(pur, [
@@ -235,7 +245,7 @@ def shop_tables_load(spark: SparkSession, root: str) -> DataFrame:
     pur_ok, pur_bad = _split(pur, "order_id")
     pur_ok = pur_ok.withColumn("status", F.lower("status"))
 
-    lines = read_table(spark, root, "purchase_lines")
+    lines = read_table(spark, root, "purchase_lines", schema=SHOP_SCHEMAS["purchase_lines"])
     known_orders = pur_ok.select("order_id").withColumn("_o", F.lit(True))
     lines = lines.join(known_orders, "order_id", "left")
     lines = _rules(lines, [
@@ -311,6 +321,39 @@ UNION ALL SELECT 'purchases', (SELECT count(*) FROM dp)
 UNION ALL SELECT 'purchase_lines', (SELECT count(*) FROM purchase_lines WHERE order_id IN (SELECT order_id FROM dp))
 """
 
+
+
+def _broken_sql(rules: dict[str, str]) -> str:
+    cases = ", ".join(f"CASE WHEN {broken} THEN '{rule}' END" for rule, broken in rules.items())
+    return f"list_filter([{cases}], lambda r: r IS NOT NULL) AS rules"
+
+
+SHOP_TABLES_LOAD_SQL = f"""
+WITH a AS (SELECT user_id AS k, {_broken_sql({
+    "user_id_null": "user_id IS NULL", "duplicate_key": "user_id IS NOT NULL AND nth > 1", "username_null": "username IS NULL",
+    "username_too_long": "length(username) > 50", "duplicate_username": "username IS NOT NULL AND nth_name > 1", "email_null": "email IS NULL",
+    "email_too_long": "length(email) > 100", "status_invalid": "lower(status) NOT IN ('active', 'inactive', 'suspended')",
+    "age_out_of_range": "age NOT BETWEEN 0 AND 255", "country_code_too_long": "length(country_code) > 2"})}
+  FROM (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY username, email, created_at) AS nth,
+               row_number() OVER (PARTITION BY lower(username) ORDER BY user_id) AS nth_name FROM accounts)),
+p AS (SELECT product_id AS k, {_broken_sql({
+    "product_id_out_of_range": "product_id NOT BETWEEN 1 AND 4294967295", "duplicate_key": "nth > 1", "product_name_null": "product_name IS NULL",
+    "product_name_too_long": "length(product_name) > 200", "price_null": "price IS NULL", "stock_negative": "stock_quantity < 0"})}
+  FROM (SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY product_name, created_at) AS nth FROM products)),
+o AS (SELECT order_id AS k, {_broken_sql({
+    "duplicate_key": "nth > 1", "user_id_null": "user_id IS NULL", "total_amount_null": "total_amount IS NULL",
+    "user_missing": "user_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM a WHERE a.k = user_id AND len(a.rules) = 0)",
+    "status_invalid": "lower(status) NOT IN ('pending', 'processing', 'shipped', 'delivered', 'cancelled')"})}
+  FROM (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY created_at, user_id) AS nth FROM purchases)),
+l AS (SELECT item_id AS k, {_broken_sql({
+    "duplicate_key": "nth > 1", "order_missing": "NOT EXISTS (SELECT 1 FROM o WHERE o.k = order_id AND len(o.rules) = 0)",
+    "quantity_out_of_range": "quantity NOT BETWEEN 0 AND 65535", "unit_price_null": "unit_price IS NULL"})}
+  FROM (SELECT *, row_number() OVER (PARTITION BY item_id ORDER BY order_id, product_id) AS nth FROM purchase_lines)),
+broken AS (SELECT 'accounts' AS tbl, * FROM a UNION ALL SELECT 'products', * FROM p UNION ALL SELECT 'purchases', * FROM o
+           UNION ALL SELECT 'purchase_lines', * FROM l)
+SELECT tbl, row_key, rule, count(*) AS n_rows FROM (SELECT tbl, k AS row_key, unnest(rules) AS rule FROM broken) GROUP BY ALL
+"""
+
 FOREIGN_KEY_ORPHANS_SQL = "\nUNION ALL\n".join(
     f"""SELECT '{relation_name(c, cc, p, pc)}' AS relation, CAST({cc} AS BIGINT) AS child_key, count(*) AS n_rows
 FROM {c} WHERE {cc} IS NOT NULL AND {cc} NOT IN (SELECT {pc} FROM {p} WHERE {pc} IS NOT NULL) GROUP BY {cc}"""

@@ -113,11 +113,7 @@ def order_amount_ranges(spark: SparkSession, root: str) -> DataFrame:
 
 def weekly_distinct_buyers_approx(spark: SparkSession, root: str, lg_k: int = 12) -> DataFrame:
     """cardinality per week from mergeable HLL sketches (lgK 12: about 1.6% standard error)."""
-    orders = read_table(spark, root, "purchases", ["user_id", "order_date"]).filter(
-        F.col("order_date").isNotNull() & F.col("user_id").isNotNull())
-    weekly = orders.groupBy(F.to_date(F.date_trunc("week", "order_date")).alias("week_start")).agg(
-        F.hll_sketch_agg("user_id", lg_k).alias("sketch"))
-    return weekly.select("week_start", F.hll_sketch_estimate("sketch").cast("bigint").alias("buyers"))
+    return weekly_buyer_sketches(spark, root, lg_k).select("week_start", F.hll_sketch_estimate("sketch").cast("bigint").alias("buyers"))
 
 
 def weekly_buyer_sketches(spark: SparkSession, root: str, lg_k: int = 12) -> DataFrame:
@@ -150,14 +146,6 @@ def composite_country_status_pages(spark: SparkSession, root: str, page_size: in
                            (F.floor((F.col("_n") - 1) / page_size) + 1).cast("int").alias("page"))
 
 
-def composite_page(buckets: DataFrame, keys: list[str], size: int, after: tuple | None = None) -> DataFrame:
-    """One composite page: the ``size`` buckets whose key struct follows ``after``."""
-    df = buckets
-    if after is not None:
-        df = df.filter(F.struct(*keys) > F.struct(*[F.lit(v) for v in after]))
-    return df.orderBy(*keys).limit(size)
-
-
 def daily_active_users_change(spark: SparkSession, root: str) -> DataFrame:
     """Daily distinct active users and the change from the previous day (empty days count 0)."""
     log = read_table(spark, root, "activity_log", ["user_id", "event_ts"])

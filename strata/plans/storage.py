@@ -276,8 +276,9 @@ def schema_evolve_backfill(spark: SparkSession, root: str, cutoff: str = "2026-0
 def catalog_reindex(spark: SparkSession, root: str, name: str = "catalog") -> DataFrame:
     """Rewrite the catalogue with corrected types into a new version, then repoint ``name``.
 
-    The previous version stays readable until the new write completes; the
-    name is switched only afterwards.
+    ``name`` is a table of the session's catalogue, so every session of that catalogue
+    sees the switch, which only happens once the new version is complete. The files of
+    the previous version stay.
     """
     p = read_table(spark, root, "products")
     v = F.try_parse_json("attributes")
@@ -303,7 +304,10 @@ def catalog_reindex(spark: SparkSession, root: str, name: str = "catalog") -> Da
                    field("$.dims.w", "int").alias("dim_w"), field("$.dims.h", "int").alias("dim_h"))
     loc = new_location(spark, "catalog")
     out.write.parquet(loc)
-    spark.read.parquet(loc).createOrReplaceTempView(name)
+    if spark.catalog.tableExists(name):
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{loc}'")
+    else:
+        spark.catalog.createTable(name, loc, "parquet", out.schema)
     return spark.table(name)
 
 

@@ -11,14 +11,12 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, root: str, name: str, columns: list[str] | None = None) -> DataFrame:
-    """Scan one table; naming the columns lets Catalyst prune the Parquet read."""
+def read_table(spark: SparkSession, root: str, name: str, columns: list[str] | None = None, schema: str | None = None) -> DataFrame:
+    """Scan one table; naming the columns lets Catalyst prune the Parquet read.
+
+    With a declared ``schema`` the files are read under it, and none is inferred from them.
+    """
     apply_defaults(spark)
-    df = spark.read.parquet(table_path(root, name))
+    reader = spark.read.schema(schema) if schema else spark.read
+    df = reader.parquet(table_path(root, name))
     return df.select(*columns) if columns else df
-
-
-def register_views(spark: SparkSession, root: str, names: list[str]) -> None:
-    """Expose tables as temp views under their own names, for SQL jobs."""
-    for n in names:
-        read_table(spark, root, n).createOrReplaceTempView(n)

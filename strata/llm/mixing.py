@@ -103,9 +103,10 @@ def mix_sources(docs: DataFrame, identity: Sequence[str] = ("doc_id", "text"), q
 
     ``docs`` needs ``text`` and ``source``; the result has only the columns of ``docs`` and ``size``
     (words), ``source_size``, ``target`` (of its source, in words) and ``copies``, which replace
-    columns of those names. Null sources form a source of their own, a null or empty text has no
-    words, rows equal in ``identity`` are taken or left together, and an empty table gives an empty
-    one. ``shares`` are the parameters of :func:`source_targets`.
+    columns of those names; ``_size``, ``_key`` and ``_source`` are reserved. Null sources form a
+    source of their own, a null or empty text has no words, rows equal in ``identity`` are taken or
+    left together, and an empty table gives an empty one. ``shares`` are the parameters of
+    :func:`source_targets`.
     """
     docs = docs.drop("size", "source_size", "target", "copies")
     text = F.col("text")
@@ -113,7 +114,7 @@ def mix_sources(docs: DataFrame, identity: Sequence[str] = ("doc_id", "text"), q
     cuts = stored(_cuts(stored(keyed.select("source", "_size", "_key"), "mix_keys"), **shares)
                   .withColumnRenamed("source", "_source"), "mix_cuts")
     return (keyed.join(cuts, keyed["source"].eqNullSafe(cuts["_source"]))
-            .withColumn("copies", (F.col("epochs") + (F.col("_key") <= F.col("cut")).cast("long")).cast("int"))
+            .withColumn("copies", (cuts["epochs"] + (F.col("_key") <= cuts["cut"]).cast("long")).cast("int"))
             .select(*[docs[c] for c in docs.columns], F.col("_size").alias("size"), "source_size", "target", "copies"))
 
 

@@ -56,5 +56,10 @@ def test_better_documents_come_first(spark):
     assert took[True] > 2 * took[False]
 
 
+def test_other_columns_stay(spark):
+    docs = spark.createDataFrame([(i, "some words", "a", i * 5, "x") for i in range(40)], "doc_id long, text string, source string, epochs long, cut string")
+    assert all(r.epochs == 5 * r.doc_id and r.cut == "x" for r in mix_sources(docs).collect())
+
+
 def test_empty_table(spark):
     assert mix_sources(spark.createDataFrame([], SCHEMA)).count() == 0

@@ -62,7 +62,7 @@ def _sliding(values: np.ndarray, width: int, best: np.ufunc) -> np.ndarray:
 
 def anchors(data: np.ndarray, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray]:
     """For every window of ``length`` bytes the least mixed hash of the ``GRAM``-byte strings in it; and the
-    anchors that occur twice within a window's length, where a text repeats itself at once."""
+    anchors that occur again so soon that one run of windows holds both, where a text repeats itself at once."""
     gram = min(GRAM, length)
     width = length - gram + 1
     hashes = fingerprints(data, gram)
@@ -70,7 +70,7 @@ def anchors(data: np.ndarray, length: int = LENGTH) -> tuple[np.ndarray, np.ndar
     least = _sliding(hashes, width, np.minimum)
     edge = np.zeros(width - 1, np.uint64)
     chosen = np.flatnonzero(_sliding(np.concatenate([edge, least, edge]), width, np.maximum) == hashes)
-    again = (hashes[chosen[1:]] == hashes[chosen[:-1]]) & (np.diff(chosen) < width)
+    again = (hashes[chosen[1:]] == hashes[chosen[:-1]]) & (np.diff(chosen) <= width)
     return least, np.unique(hashes[chosen[1:]][again])
 
 

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from strata.llm import repeated_text
-from strata.llm.repeated_text import SuffixLevels, without_repeated_text
+from strata.llm.repeated_text import GRAM, SuffixLevels, without_repeated_text
 
 
 def brute(rows: list[tuple], length: int) -> list[tuple]:
@@ -33,6 +33,8 @@ def test_matches_brute_force(spark, monkeypatch, length, chunk, common):
     passages = ["".join(rng.choice("abcdefgh ") for _ in range(rng.randint(90, 400))) for _ in range(6)]
     texts = [" ".join(rng.choice([*words, *passages[: 1 + i % 6], str(rng.random())]) for _ in range(rng.randint(0, 30))) for i in range(150)]
     texts += [texts[3], texts[3], "a" * 5000, "ab" * 700, "a" * 150, None, "", passages[0], passages[0][5:], passages[0][:99]]
+    widest = length - min(GRAM, length) + 1  # the longest period at which all windows share one anchor
+    texts += ["".join(chr(rng.randrange(0x21, 0x7F)) for _ in range(period)) * 20 for period in (widest - 1, widest, widest + 1)]
     rows = [(i * 2, t) for i, t in enumerate(texts)]
     rng.shuffle(rows)
     docs = spark.createDataFrame([(*r, "x") for r in [*rows, (None, passages[1])]], "doc_id long, text string, chunk string").repartition(3)

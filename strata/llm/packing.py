@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -17,6 +18,7 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from strata.sources.tables import read_table
 
@@ -44,6 +46,23 @@ def token_encoder(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
+def text_encoder(path: str) -> Callable[[str], np.ndarray]:
+    """A function that gives the token ids of any text.
+
+    The fast encoder can't split white space of about a million characters in a row. Texts that hold
+    such a run are encoded by the tokenizer's own library, which gives the same ids.
+    """
+    fast, own = token_encoder(path), cache(lambda: Tokenizer.from_file(path))
+
+    def encode(text: str) -> np.ndarray:
+        try:
+            return fast.encode_to_numpy(text, allowed_special="all")
+        except ValueError:
+            return np.array(own().encode(text, add_special_tokens=False).ids, np.uint32)
+
+    return encode
+
+
 def piece_lengths(tokens: int, most: int = MAX_TOKENS) -> list[int]:
     """Powers of two up to ``most`` that add up to ``tokens``, the longest first."""
     whole, rest = divmod(tokens, most)
@@ -61,12 +80,12 @@ def pack(docs: DataFrame, tokenizer: str, max_tokens: int = MAX_TOKENS, end_toke
     schema = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, task = token_encoder(tokenizer), TaskContext.get().partitionId()
+        encode, task = text_encoder(tokenizer), TaskContext.get().partitionId()
         made = 0
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                ids = np.append(encoder.encode_to_numpy(text, allowed_special="all"), end_token).astype("<u4")
+                ids = np.append(encode(text), end_token).astype("<u4")
                 start = 0
                 for length in piece_lengths(len(ids), max_tokens):
                     sequence = ((length.bit_length() - 1) << TASK_BITS | task) << COUNTER_BITS | made

@@ -31,7 +31,8 @@ def test_ids_match_the_tokenizer():
 
 @pytest.mark.parametrize("most", [2048, 64])
 def test_round_trip(spark, most):
-    rows = [(1, "some words here " * 400, "x"), (2, None, "x"), (3, "", "x"), (None, "no id", "x"), (5, "long " * 100_000 + "a" * 50_000, "x")]
+    rows = [(1, "some words here " * 400, "x"), (2, None, "x"), (3, "", "x"), (None, "no id", "x"), (5, "long " * 100_000 + "a" * 50_000, "x"),
+            (6, "wide" + " " * 1_200_000 + "gap", "x")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, ids string")
     pieces = pack(docs, PATH, most).collect()
     assert len({p.sequence_id for p in pieces}) == len(pieces)

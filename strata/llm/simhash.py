@@ -123,29 +123,38 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
     document's own included; null ids count only where a component has no other. Texts without words
     link like any others. Copies share a fingerprint and are compared once. An empty table gives an empty one.
     """
+    return _grouped(docs, shingle_words, max_bits).select("doc_id", "fingerprint", "component_id")
+
+
+def _grouped(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
+    """As ``near_duplicates``, with the ``root`` that tells groups apart even where documents share an id."""
     printed = stored(docs.select("doc_id", simhash("text", shingle_words).alias("fingerprint")), "simhash_prints")
     distinct = stored(printed.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), "simhash_distinct")
     roots = component_roots(near_links(distinct, max_bits))
     rooted = distinct.join(roots, distinct["fingerprint"] == roots["a"], "left").select(
         "fingerprint", "first", F.coalesce("root", "fingerprint").alias("root"))
     firsts = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
-    named = rooted.join(firsts, "root").select("fingerprint", "component_id")
-    return printed.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    named = rooted.join(firsts, "root").select("fingerprint", "root", "component_id")
+    return printed.join(named, "fingerprint").select("doc_id", "fingerprint", "root", "component_id")
 
 
-def without_near_duplicates(docs: DataFrame, **how) -> DataFrame:
+def without_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """Keep one document, that with the smallest id, of each group of near-duplicates.
 
-    Of rows that share the kept id one is kept. Rows without an id can't be named and all stay.
+    Of rows in a group that share the kept id one is kept. Different texts may share an id; each counts in
+    its own group. Rows without an id can't be named and all stay.
     """
-    found = stored(near_duplicates(docs, **how), "simhash_groups").filter("doc_id is not null")
+    found = stored(_grouped(docs, shingle_words, max_bits), "simhash_groups").filter("doc_id is not null")
     gone = stored(found.filter("doc_id != component_id").select("doc_id").distinct(), "simhash_gone")
     repeated = stored(found.groupBy("doc_id").count().filter("count > 1").select("doc_id"), "simhash_repeated")
     kept = docs.join(gone, "doc_id", "left_anti")
     if repeated.isEmpty():
         return kept.select(docs.columns)
-    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.join(repeated, "doc_id", "left_anti").unionByName(once).select(docs.columns)
+    # an id alone doesn't name these rows, so their fingerprints tell which group each is in
+    firsts = found.filter("doc_id = component_id").select("doc_id", "fingerprint", "root").distinct()
+    shared = docs.join(repeated, "doc_id", "left_semi").select("doc_id", simhash("text", shingle_words).alias("fingerprint"), F.struct(*docs.columns).alias("row"))
+    once = shared.join(firsts, ["doc_id", "fingerprint"]).dropDuplicates(["root"]).select("row.*")
+    return kept.join(repeated, "doc_id", "left_anti").select(docs.columns).unionByName(once)
 
 
 def near_duplicate_report(spark: SparkSession, tables: str) -> DataFrame:

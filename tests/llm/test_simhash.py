@@ -66,3 +66,13 @@ def test_documents(spark):
     assert kept.columns == docs.columns
     assert sorted(r.doc_id for r in kept.filter("doc_id is not null").collect()) == sorted({v for v in least.values() if v is not None})
     assert near_duplicates(docs.limit(0)).count() == 0 and near_duplicates(docs.select("*", F.lit(1).alias("root"))).count() == len(rows)
+
+
+def test_texts_that_share_an_id(spark):
+    rng = random.Random(9)
+    a, b, c = (" ".join(f"{name}{rng.randrange(500)}" for _ in range(300)) for name in "abc")
+    near_a, near_b = a + " ", b.upper()
+    rows = [(5, a), (7, near_a), (5, b), (3, near_b), (5, c), (5, c), (7, near_b), (9, c), (None, c)]
+    kept = without_near_duplicates(spark.createDataFrame([(t, i, "x") for i, t in rows], "text string, doc_id long, root string"))
+    assert kept.columns == ["text", "doc_id", "root"]
+    assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=str) == sorted([(5, a), (3, near_b), (5, c), (None, c)], key=str)

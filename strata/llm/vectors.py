@@ -27,3 +27,13 @@ def best(found: DataFrame, k: int) -> DataFrame:
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
+
+def visited(index: DataFrame, queries: DataFrame, shards: int) -> DataFrame:
+    """Each shard of an index, followed by every block of queries; ``asks`` tells the blocks from the shard.
+
+    ``shard`` numbers the index's rows from 0 to below ``shards``. The index is shuffled once however many
+    queries there are, and each shard has a partition of its own.
+    """
+    everywhere = queries.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))).withColumn("asks", F.lit(True))
+    rows = index.withColumn("asks", F.lit(False)).unionByName(everywhere, allowMissingColumns=True)
+    return rows.repartitionById(shards, "shard").sortWithinPartitions("asks")

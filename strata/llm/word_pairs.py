@@ -12,9 +12,11 @@ from __future__ import annotations
 import json
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import cache
 from heapq import heapify, heappop, heappush
+from itertools import pairwise
 from unicodedata import normalize
 
 import numpy as np
@@ -25,7 +27,7 @@ from tokenizers import Tokenizer
 
 from strata.sources.tables import read_table
 
-KNOWN_RUNS = 1 << 19  # runs of text between spaces whose tokens a worker remembers
+KNOWN_RUNS = 1 << 17  # runs of text between spaces whose tokens a worker remembers
 KNOWN_LENGTH = 64  # longer runs are worked out each time
 # where Python and the tokenizer may differ over white space or the case of letters
 UNLIKE = re.compile("[\x1c-\x1f\u1c80-\u1c8f\ua640-\uabff\U00010000-\U0010ffff]")
@@ -37,7 +39,7 @@ def _plain(run: str) -> bool:
 
 
 class WordPairs(dict):
-    """The tokens of each run of text between spaces, as little-endian 32-bit numbers; worked out when first asked for.
+    """The tokens of each run of text between spaces, as 32-bit numbers; worked out when first asked for.
 
     ``path`` is a tokenizer file that turns white space into single spaces, lower-cases texts and splits
     them into words of byte letters, with a byte-pair model that marks the ends of words.
@@ -49,51 +51,63 @@ class WordPairs(dict):
         with open(path, encoding="utf-8") as file:
             told = json.load(file)
         self.vocabulary, self.end = told["model"]["vocab"], told["model"]["end_of_word_suffix"]
+        self.older: dict[str, bytes] = {}
+        self.others: dict[str, bytes] = {}
         special = {t["content"]: t["id"] for t in told["added_tokens"]}
-        self.strings = {i: s for s, i in (self.vocabulary | special).items()}
-        self.follow = {i: {} for i in self.vocabulary.values()}  # for each symbol, those that a rule joins to it, with the rule's rank
+        self.follow = {i: {} for i in [-1, *self.vocabulary.values()]}  # for each symbol, those that a rule joins to it, with the rule's rank
         for rank, (a, b) in enumerate(told["model"]["merges"]):
             self.follow[self.vocabulary[a]][self.vocabulary[b]] = rank
         self.joined = [self.vocabulary[a + b] for a, b in told["model"]["merges"]]  # what the rule of each rank makes
-        self.special = {s: np.array([i], "<i4").tobytes() for s, i in special.items()}
+        self.special = {s: array("i", [i]).tobytes() for s, i in special.items()}
         self.special_tokens = re.compile("(" + "|".join(map(re.escape, sorted(special, key=len, reverse=True))) + ")")
 
     def __missing__(self, run: str) -> bytes:
-        if _plain(run):
-            found = self.merged(run)
-        else:
-            found = b"".join(self[word] if _plain(word) else self.merged(word) for word, _ in self.split(run))
+        found = self.older.get(run)
+        if found is None:
+            found = self.merged(run) if _plain(run) else b"".join([self[word] if _plain(word) else self.other(word) for word, _ in self.split(run)])
         if len(run) <= KNOWN_LENGTH:
-            if len(self) >= KNOWN_RUNS:
+            if len(self) >= KNOWN_RUNS:  # runs that come again soon are kept
+                self.older = dict(self)
                 self.clear()
             self[run] = found
         return found
 
+    def other(self, word: str) -> bytes:
+        """The tokens of a word with signs or letters beyond ASCII, written in byte letters."""
+        found = self.others.get(word)
+        if found is None:
+            found = self.merged(word)
+            if len(self.others) >= KNOWN_RUNS:
+                self.others.clear()
+            if len(word) <= KNOWN_LENGTH:
+                self.others[word] = found
+        return found
+
     def merged(self, word: str) -> bytes:
         """The tokens of one word, written in byte letters: its symbols are joined until no rule fits."""
-        symbols = [*map(self.vocabulary.__getitem__, word[:-1]), self.vocabulary[word[-1] + self.end]]
-        follow, count = self.follow, len(symbols)
-        before, after = list(range(-1, count - 1)), list(range(1, count + 1))
+        count = len(word)
+        symbols = [*map(self.vocabulary.__getitem__, word[:-1]), self.vocabulary[word[-1] + self.end], -1]  # no rule fits -1, which stands beyond both ends
+        follow, joined = self.follow, self.joined
+        before, after = [count, *range(count)], list(range(1, count + 2))
         bits = count.bit_length()  # an entry is the rank of a rule and, in these bits, the place of the pair's first symbol
-        queue = [follow[a][b] << bits | at for at, (a, b) in enumerate(zip(symbols, symbols[1:], strict=False)) if b in follow[a]]
+        place = (1 << bits) - 1
+        queue = [follow[a][b] << bits | at for at, (a, b) in enumerate(pairwise(symbols)) if b in follow[a]]
         heapify(queue)
         while queue:
             entry = heappop(queue)
-            rank, at = entry >> bits, entry & (1 << bits) - 1
+            at = entry & place
             right = after[at]
-            if right == count or symbols[at] < 0 or follow[symbols[at]].get(symbols[right]) != rank:
+            if follow[symbols[at]].get(symbols[right]) != entry >> bits:
                 continue  # one of the two has been joined with another since
-            made = symbols[at] = self.joined[rank]
+            made = symbols[at] = joined[entry >> bits]
             symbols[right] = -1
-            end = after[at] = after[right]
-            if end < count:
-                before[end] = at
-                if symbols[end] in follow[made]:
-                    heappush(queue, follow[made][symbols[end]] << bits | at)
-            left = before[at]
-            if left >= 0 and made in follow[symbols[left]]:
-                heappush(queue, follow[symbols[left]][made] << bits | left)
-        return np.array([s for s in symbols if s >= 0], "<i4").tobytes()
+            end, left = after[right], before[at]
+            after[at], before[end] = end, at
+            if (rank := follow[made].get(symbols[end])) is not None:
+                heappush(queue, rank << bits | at)
+            if (rank := follow[symbols[left]].get(made)) is not None:
+                heappush(queue, rank << bits | left)
+        return array("i", [s for s in symbols if s >= 0]).tobytes()
 
     def encode(self, text: str) -> bytes:
         """The tokens of a text."""
@@ -107,10 +121,6 @@ class WordPairs(dict):
                 found.extend(map(self.__getitem__, normalize("NFC", part).replace("Σ", "σ").lower().split()))
         return b"".join(found)
 
-    def decode(self, tokens: list[int]) -> str:
-        """The vocabulary's strings for the tokens, joined by a space."""
-        return " ".join(map(self.strings.__getitem__, tokens))
-
 
 @cache
 def word_pairs(path: str) -> WordPairs:
@@ -118,6 +128,24 @@ def word_pairs(path: str) -> WordPairs:
     return WordPairs(path)
 
 
+@cache
+def token_strings(path: str) -> dict[int, str]:
+    """The text of every token in a vocabulary file."""
+    with open(path, encoding="utf-8") as file:
+        told = json.load(file)
+    return {i: s for s, i in told["model"]["vocab"].items()} | {t["id"]: t["content"] for t in told["added_tokens"]}
+
+
+def _encode(pairs: WordPairs, texts: pa.Array) -> pa.ListArray:
+    found = [pairs.encode(text.as_py() or "") for text in texts]
+    ends = np.cumsum([0, *map(len, found)]) // 4
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.Array.from_buffers(pa.int32(), int(ends[-1]), [None, pa.py_buffer(b"".join(found))]))
+
+
+def _decode(strings: dict[int, str], tokens: pa.ListArray) -> pa.Array:
+    return pa.array((None if ids.values is None else " ".join(map(strings.__getitem__, ids.values.to_pylist())) for ids in tokens), pa.string())
+
+
 def encoded(text: str | Column, tokenizer: str) -> Column:
     """The token ids of a text, as an array. A null text has none, like an empty one.
 
@@ -125,32 +153,37 @@ def encoded(text: str | Column, tokenizer: str) -> Column:
     """
 
     @F.arrow_udf("array<int>")
-    def encode(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        pairs = word_pairs(tokenizer)
-        for batch in texts:
-            found = [pairs.encode(t or "") for t in batch.to_pylist()]
-            ends = np.cumsum([0, *map(len, found)]) // 4
-            ids = pa.Array.from_buffers(pa.int32(), int(ends[-1]), [None, pa.py_buffer(b"".join(found))])
-            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), ids)
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return (_encode(word_pairs(tokenizer), batch) for batch in batches)
 
     return encode(text)
 
 
 def decoded(ids: str | Column, tokenizer: str) -> Column:
-    """The text that token ids stand for, special tokens included. Null gives null."""
+    """The vocabulary's strings for token ids, special tokens included, joined by a space. Null gives null."""
 
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        pairs = word_pairs(tokenizer)
-        for batch in batches:
-            yield pa.array([None if ids is None else pairs.decode(ids) for ids in batch.to_pylist()], pa.string())
+        return (_decode(token_strings(tokenizer), batch) for batch in batches)
 
     return decode(ids)
 
 
+def round_trip(text: str | Column, tokenizer: str) -> Column:
+    """Both at once, in one pass of one process: a text's token ``ids`` and the ``text`` decoded from them."""
+
+    @F.arrow_udf("ids array<int>, text string")
+    def there_and_back(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            ids = _encode(word_pairs(tokenizer), batch)
+            yield pa.StructArray.from_arrays([ids, _decode(token_strings(tokenizer), ids)], ["ids", "text"])
+
+    return there_and_back(text)
+
+
 def encoded_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Every document with the number and a digest of its tokens, and a digest of the text decoded from them."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    docs = read_table(spark, tables, "documents", ["doc_id", "text"]).select("doc_id", encoded("text", tokenizer).alias("ids"))
+    docs = read_table(spark, tables, "documents", ["doc_id", "text"]).select("doc_id", round_trip("text", tokenizer).alias("found")).select("doc_id", "found.*")
     return docs.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-                       F.sha2(decoded("ids", tokenizer), 256).alias("decoded_sha256"))
+                       F.sha2("text", 256).alias("decoded_sha256"))

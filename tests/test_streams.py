@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+from glob import glob
 
 import pandas as pd
 import pytest
@@ -12,6 +13,8 @@ from pyspark.sql import functions as F
 
 from strata.plans import search, streams
 from strata.sources.tables import read_table
+from strata.streaming import sinks
+from strata.streaming.sinks import HashTable, PartTable
 from tests.oracle import canonical
 
 
@@ -109,23 +112,58 @@ def test_stream_index_equals_batch_body_postings(spark, sf):
 def test_ingest_writes_event_date_partitions(spark, tiny):
     loc = tempfile.mkdtemp(prefix="stream-job-")
     streams.activity_stream_ingest(spark, tiny, location=loc)
-    parts = sorted(p for p in os.listdir(f"{loc}/events") if p.startswith("event_date="))
-    assert parts and all(os.listdir(f"{loc}/events/{p}") for p in parts)
-
-
-def test_bucketed_versions_share_untouched_buckets(spark, tmp_path):
-    from strata.streaming.sinks import BucketedVersions
-
-    store = BucketedVersions(spark, str(tmp_path / "t"), ["k"], 8, "k bigint, v string")
-    first = spark.createDataFrame([(i, "a") for i in range(100)], "k bigint, v string")
-    touched = {r[0] for r in first.select(store.bucket_of()).distinct().collect()}
-    store.write(0, first, touched, {})
-    one = spark.createDataFrame([(7, "b")], "k bigint, v string")
-    b7 = one.select(store.bucket_of()).first()[0]
-    prev = store.manifest(before=1)
-    kept = store.read(prev, only={b7}).filter("k != 7").unionByName(one)
-    store.write(1, kept, {b7}, prev)
-    m = store.manifest()
-    assert m[b7] == 1 and all(v == 0 for b, v in m.items() if b != b7)
-    got = {r.k: r.v for r in store.current().collect()}
-    assert len(got) == 100 and got[7] == "b" and got[8] == "a"
+    parts = glob(f"{loc}/events/data/table_version=*/event_date=*")
+    assert parts and all(os.listdir(p) for p in parts)
+
+
+def test_changes_leave_other_parts_alone(spark, tmp_path):
+    table = HashTable(spark, str(tmp_path / "t"), ["k"], "k bigint, v string", part_rows=50)
+
+    def put(version: int, rows: list) -> None:
+        changes = spark.createDataFrame(rows, "k bigint, v string")
+        table.merge(version, changes, lambda old, new: old.join(new, "k", "left_anti").unionByName(new))
+
+    put(0, [(i, "a") for i in range(100)])
+    put(1, [(7, "b")])
+    assert [p.version for p in table.manifest()].count(1) == 1 < len(table.manifest())
+    put(2, [(i, "c") for i in range(1000, 2000)])  # parts are split as the table grows
+    put(3, [(7, "d")])
+    assert max(p.n for p in table.manifest()) < 150 and len(table.manifest()) > 16
+    got = {r.k: r.v for r in table.current().collect()}
+    assert got == {i: "a" for i in range(100)} | {i: "c" for i in range(1000, 2000)} | {7: "d"}
+    put(3, [(7, "again")])  # a repeated version replaces itself
+    assert table.current().filter("k = 7").collect() == [(7, "again")]
+
+
+def test_parts_in_many_pieces_are_written_anew(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sinks, "MOST_PIECES", 3)
+    table = PartTable(spark, str(tmp_path / "t"), "k bigint", F.shiftright("k", 4))
+    for version in range(7):
+        table.add(version, spark.createDataFrame([(version,), (16 + version,), (None,)], "k bigint"), table.manifest())
+        assert len(table.manifest()) <= 9
+    assert table.current().count() == 21 and table.current().distinct().count() == 15
+
+
+@pytest.mark.parametrize("job,table,empty", [
+    ("change_publication", "row_changes", "tbl = 'none'"), ("cdc_follow_stream", "row_changes", "node like '%r1'"), ("activity_stream_ingest", "activity_log", "false"),
+    ("activity_stream_rollup", "activity_log", "false"), ("rate_limit_state", "activity_log", "user_id is null"), ("article_stream_index", "articles", "body is null")])
+def test_first_file_may_give_no_rows(spark, tiny, tmp_path, job, table, empty):
+    rows, fn = read_table(spark, tiny, table), getattr(streams, job)
+    made = rows.withColumn("tbl", F.lit("none")) if empty == "tbl = 'none'" else rows
+    made = made.withColumn("body", F.lit(None).cast("string")).withColumn("doc_id", F.concat(F.lit("no body "), "doc_id")) if table == "articles" else made
+    made.filter(empty).coalesce(1).write.parquet(f"{tmp_path}/{table}.parquet")
+    location = str(tmp_path / "job")
+    assert fn(spark, str(tmp_path), location=location).count() == 0
+    rows.coalesce(1).write.mode("append").parquet(f"{tmp_path}/{table}.parquet")
+    assert canonical(fn(spark, str(tmp_path), location=location).collect()) == canonical(fn(spark, tiny).collect())
+
+
+def test_stored_events_have_no_copies(spark, tiny, tmp_path):
+    log = read_table(spark, tiny, "activity_log")
+    for part in range(3):  # the earliest received copy may come last
+        log.filter(F.pmod(F.xxhash64("log_id", "received_at"), F.lit(3)) == part).coalesce(1).write.mode("append").parquet(f"{tmp_path}/activity_log.parquet")
+    location = str(tmp_path / "job")
+    events = streams.activity_stream_ingest(spark, str(tmp_path), location=location, max_files_per_trigger=1)
+    assert events.count() == log.select("log_id").distinct().count() < log.count()
+    first = log.groupBy("log_id").agg(F.min("received_at").alias("received_at"))
+    assert events.join(first, ["log_id", "received_at"]).count() == events.count()

@@ -5,8 +5,9 @@ come first when a source is put in key order. A source whose target exceeds its
 whole, once per complete epoch; the rest of the target is filled from the front of the key order,
 up to the document that brings the running total of words nearest to the target.
 
-The running totals are taken over fixed bins of the key range, which Spark sums before it shuffles.
-Only the bin in which a source's target ends is put in order, so no task sorts a whole source.
+The running totals are taken over bins of the key range, which Spark sums before it shuffles. The bin in
+which a source's target ends is divided into bins again, and only the keys of the last such bin are put
+in order, so no task sorts a whole source.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ WEIGHTS = (3.0, 1.0, 2.0)  # by source in code-point order, repeating
 TOTAL_SHARE = 1.5  # words to take, as a share of all words
 MAX_EPOCHS = 2.0  # most times that a source may be repeated
 BINS = 4096
+DIVISIONS = 2  # times that the range of keys is divided into bins
 PUNCTUATION_AND_DIGITS = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~0123456789"
 
 
@@ -38,12 +40,12 @@ def plain_share(text: Column) -> Column:
 
 
 def sampling_key(identity: Sequence[str], quality: Column) -> Column:
-    """The document's place in its source, from 0 to 1: ``1 - exp(-E / quality)`` for an exponential draw E.
+    """The document's place in its source: an exponential draw divided by the ``quality`` weight.
 
-    The draw is a hash of the ``identity`` columns, so reruns agree.
+    The draw comes from a hash of the ``identity`` columns, so reruns agree.
     """
     draw = (F.shiftrightunsigned(F.xxhash64(*identity), 11) + F.lit(0.5)) / F.lit(float(2**53))
-    return F.lit(1.0) - F.pow(draw, F.lit(1.0) / quality)
+    return -F.log(draw) / quality
 
 
 def source_targets(totals: DataFrame, weights: Sequence[float] = WEIGHTS, total_share: float = TOTAL_SHARE,
@@ -71,30 +73,34 @@ def source_targets(totals: DataFrame, weights: Sequence[float] = WEIGHTS, total_
 
 def _cuts(keyed: DataFrame, **shares) -> DataFrame:
     """Per source: its size, target, complete epochs, and the last key taken in the partial epoch."""
-    bins = stored(keyed.groupBy("source", F.floor(F.col("_key") * BINS).alias("_bin"))
-                  .agg(F.sum("_size").alias("_words")), "mix_bins")
-    targets = (source_targets(bins.groupBy("source").agg(F.sum("_words").alias("source_size")), **shares)
+    sizes = keyed.groupBy("source").agg(F.sum("_size").alias("source_size"), F.min("_key").alias("_low"), F.max("_key").alias("_high"))
+    sizes = stored(sizes, "mix_sizes")
+    targets = (source_targets(sizes.select("source", "source_size"), **shares)
                .withColumn("epochs", F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0)))
                .withColumn("_rest", F.col("target") - F.col("epochs") * F.col("source_size")))
     targets = stored(targets, "mix_targets")
 
-    def with_targets(df: DataFrame) -> DataFrame:
-        t = targets.withColumnRenamed("source", "_s")
-        return df.join(t, df["source"].eqNullSafe(t["_s"])).drop("_s")
+    def of_source(df: DataFrame, facts: DataFrame) -> DataFrame:
+        facts = facts.withColumnRenamed("source", "_s")
+        return df.join(facts, df["source"].eqNullSafe(facts["_s"])).drop("_s")
 
+    # the range of keys in which a source's target ends, the words before it, and the last key before it
+    ends = of_source(sizes.select("source", "_low", "_high"), targets.select("source", "_rest")).withColumns({"_before": F.lit(0).cast("long"), "_last": F.lit(-1.0)})
     in_order = Window.partitionBy("source").orderBy("_bin")  # at most BINS rows a source
-    ends = (with_targets(bins).withColumn("_before", F.sum("_words").over(in_order) - F.col("_words"))
-            .filter((F.col("_before") <= F.col("_rest")) & (F.col("_rest") < F.col("_before") + F.col("_words")))
-            .select(F.col("source").alias("_s"), F.col("_bin").alias("_b"), "_before", "_rest"))
-    ends = stored(ends, "mix_ends")
-    near = (keyed.join(ends, keyed["source"].eqNullSafe(ends["_s"]) & (F.floor(F.col("_key") * BINS) == F.col("_b")))
-            .groupBy("source", "_b", "_before", "_rest", "_key").agg(F.sum("_size").alias("_words")))
+    for _ in range(DIVISIONS):
+        place = F.floor(F.coalesce(F.try_divide(F.col("_key") - F.col("_low"), F.col("_high") - F.col("_low")), F.lit(0.0)) * BINS)
+        bins = (of_source(keyed, ends).filter("_key between _low and _high")
+                .groupBy("source", "_rest", "_before", "_last", place.alias("_bin")).agg(F.sum("_size").alias("_words"), F.min("_key").alias("_low"), F.max("_key").alias("_high"))
+                .withColumn("_last", F.coalesce(F.lag("_high").over(in_order), "_last"))
+                .withColumn("_before", F.col("_before") + F.sum("_words").over(in_order) - F.col("_words")))
+        ends = stored(bins.filter((F.col("_before") <= F.col("_rest")) & (F.col("_rest") < F.col("_before") + F.col("_words"))).drop("_bin", "_words"), "mix_ends")
+    near = of_source(keyed, ends).filter("_key between _low and _high").groupBy("source", "_rest", "_before", "_last", "_key").agg(F.sum("_size").alias("_words"))
     upto = F.col("_before") + F.sum("_words").over(Window.partitionBy("source").orderBy("_key"))
-    last = (near.withColumn("_taken", upto - F.col("_words") / 2 <= F.col("_rest"))
-            .groupBy("source", "_b").agg(F.max(F.when(F.col("_taken"), F.col("_key"))).alias("_last"))
-            .select(F.col("source").alias("_s"), F.coalesce("_last", F.col("_b") / BINS - 1e-12).alias("cut")))
-    # no bin ends the target only where nothing is left to take
-    return targets.join(last, targets["source"].eqNullSafe(last["_s"]), "left").drop("_s", "_rest").fillna(-1.0, ["cut"])
+    cut = (near.withColumn("_taken", upto - F.col("_words") / 2 <= F.col("_rest"))
+           .groupBy("source", "_last").agg(F.max(F.when(F.col("_taken"), F.col("_key"))).alias("_key"))
+           .select(F.col("source").alias("_s"), F.coalesce("_key", "_last").alias("cut")))
+    # no range ends the target only where nothing is left to take
+    return targets.join(cut, targets["source"].eqNullSafe(cut["_s"]), "left").drop("_s", "_rest").fillna(-1.0, ["cut"])
 
 
 def mix_sources(docs: DataFrame, identity: Sequence[str] = ("doc_id", "text"), quality: Column | None = None,
@@ -103,7 +109,7 @@ def mix_sources(docs: DataFrame, identity: Sequence[str] = ("doc_id", "text"), q
 
     ``docs`` needs ``text`` and ``source``; the result has only the columns of ``docs`` and ``size``
     (words), ``source_size``, ``target`` (of its source, in words) and ``copies``, which replace
-    columns of those names; ``_size``, ``_key`` and ``_source`` are reserved. Null sources form a
+    columns of those names; ``quality`` is a positive weight; ``_size``, ``_key`` and ``_source`` are reserved. Null sources form a
     source of their own, a null or empty text has no words, rows equal in ``identity`` are taken or
     left together, and an empty table gives an empty one. ``shares`` are the parameters of
     :func:`source_targets`.

@@ -6,7 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from strata.llm.mixing import WEIGHTS, mix_sources, source_targets, take_copies
+from strata.llm.mixing import WEIGHTS, mix_sources, plain_share, sampling_key, source_targets, take_copies
 
 SCHEMA = "doc_id long, text string, source string, size string"
 
@@ -49,6 +49,25 @@ def test_taken_words_come_near_the_targets(spark):
     assert take_copies(mixed, docs.columns[:3]).count() == mixed.agg(F.sum("copies")).first()[0]
 
 
+def test_documents_are_taken_in_key_order(spark):
+    """Each source against sorting all its keys; one has numbers alone, so that all its keys are large."""
+    rng = random.Random(9)
+    rows = [(i, " ".join(str(rng.randint(0, 10**9)) for _ in range(rng.randint(1, 40))), "numbers", None) for i in range(1500)]
+    rows += [(i, "some plain words " * rng.randint(1, 20), f"s{i % 3}", None) for i in range(1500, 3000)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    keyed = docs.select("doc_id", sampling_key(("doc_id", "text"), plain_share(F.col("text"))).alias("key"))
+    groups: dict[str, list] = {}
+    for r in mix_sources(docs).join(keyed, "doc_id").collect():
+        groups.setdefault(r.source, []).append(r)
+    for group in groups.values():
+        whole, rest = divmod(group[0].target, group[0].source_size)
+        total, longest = 0, max(r.size for r in group)
+        for r in sorted(group, key=lambda r: r.key):
+            total += r.size
+            assert r.copies == whole + (total - r.size / 2 <= rest)
+        assert abs(sum(r.size * r.copies for r in group) - group[0].target) <= longest
+
+
 def test_better_documents_come_first(spark):
     rows = [(i, "plain words here" if i % 2 else "!!1 ##2 $$3", "a", None) for i in range(2000)]
     took = {r.odd: r.n for r in mix_sources(spark.createDataFrame(rows, SCHEMA), total_share=0.5)

@@ -2,14 +2,14 @@
 
 A byte goes when it lies in a string of ``length`` bytes that also starts earlier. So what counts of a
 suffix is its first ``length`` bytes, its window. Windows are put in order by a fingerprint of those
-bytes. Each new batch of windows gets such a sorted suffix array, which is scanned against the arrays
+bytes; a second fingerprint tells apart windows that share the first. Each new batch of windows gets such a sorted suffix array, which is scanned against the arrays
 of all levels so far; windows not met before form a new level, and levels of like size are merged.
 
 To spread the work, windows are grouped by an anchor: the least hash of the byte strings inside. Equal
 windows have equal anchors, and neighbouring windows mostly share one. Only runs of windows whose
 anchor occurs more than once in the corpus are sent on, each distinct run once for a chunk of
 documents; every other window is surely new. Runs with a very common anchor are sent window by window,
-under the window's own hash, so that no group grows with the corpus.
+as the window's fingerprints alone, so that no group grows with the corpus.
 """
 
 from __future__ import annotations
@@ -19,7 +19,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -31,22 +30,22 @@ from strata.sources.tables import read_table
 LENGTH = 100
 GRAM = 32  # bytes that an anchor is hashed from
 CHUNK_BYTES = 4 << 20
-COMMON = 1000  # occurrences from which an anchor's windows are sent one by one
+COMMON = 1 << 17  # occurrences beyond which an anchor's windows are sent one by one: some 20 MB of runs
 BYTE_HASHES = np.random.default_rng(5).integers(1, 2**63, 256, dtype=np.uint64)
-BASE = 0x9E3779B97F4A7C15
+BASES = 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F
 
 
-def fingerprints(data: np.ndarray, length: int) -> np.ndarray:
+def fingerprints(data: np.ndarray, length: int, base: int = BASES[0]) -> np.ndarray:
     """A 64-bit polynomial hash of every string of ``length`` bytes in ``data``, from hashes of doubling lengths."""
     part, size, whole, done = BYTE_HASHES[data], 1, None, 0
     while True:
         if length & size:  # append this part to what the shorter ones cover
             at = part[done : len(data) - size + 1]
-            whole = part if whole is None else whole[: len(at)] * np.uint64(pow(BASE, size, 1 << 64)) + at
+            whole = part if whole is None else whole[: len(at)] * np.uint64(pow(base, size, 1 << 64)) + at
             done += size
         if done == length:
             return whole
-        part = part[:-size] * np.uint64(pow(BASE, size, 1 << 64)) + part[size:]
+        part = part[:-size] * np.uint64(pow(base, size, 1 << 64)) + part[size:]
         size *= 2
 
 
@@ -75,23 +74,29 @@ def anchors(data: np.ndarray, length: int = LENGTH) -> tuple[np.ndarray, np.ndar
 
 
 class SuffixLevels:
-    """Sorted arrays of window fingerprints whose sizes grow geometrically."""
+    """Sorted arrays of window fingerprints, with the second ones beside them, whose sizes grow geometrically."""
 
     def __init__(self) -> None:
-        self.levels: list[np.ndarray] = []
-
-    def add(self, windows: np.ndarray) -> np.ndarray:
-        """Index a batch of windows; returns the places of those that equal no earlier one."""
-        batch, first = np.unique(windows, return_index=True)
+        self.levels: list[tuple[np.ndarray, np.ndarray]] = []
+
+    def add(self, windows: np.ndarray, checks: np.ndarray) -> np.ndarray:
+        """Index a batch of windows by their two fingerprints; returns the places of those that equal no earlier one."""
+        order = np.lexsort((checks, windows))
+        batch, second = windows[order], checks[order]
+        fresh = np.ones(len(batch), bool)
+        fresh[1:] = (batch[1:] != batch[:-1]) | (second[1:] != second[:-1])
+        order, batch, second = order[fresh], batch[fresh], second[fresh]
         new = np.ones(len(batch), bool)
-        for level in self.levels:
+        for level, level_checks in self.levels:
             at = np.minimum(np.searchsorted(level, batch), len(level) - 1)
-            new &= level[at] != batch
+            new &= (level[at] != batch) | (level_checks[at] != second)
         if new.any():
-            self.levels.append(batch[new])
-        while len(self.levels) > 1 and len(self.levels[-2]) <= 2 * len(self.levels[-1]):
-            self.levels.append(np.sort(np.concatenate([self.levels.pop(), self.levels.pop()]), kind="stable"))
-        return np.sort(first[new])
+            self.levels.append((batch[new], second[new]))
+        while len(self.levels) > 1 and len(self.levels[-2][0]) <= 2 * len(self.levels[-1][0]):
+            marks, checks = (np.concatenate(x) for x in zip(self.levels.pop(), self.levels.pop(), strict=True))
+            merged = np.argsort(marks, kind="stable")
+            self.levels.append((marks[merged], checks[merged]))
+        return np.sort(order[new])
 
 
 def _runs(places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -185,32 +190,45 @@ def without_repeated_text(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         for b in batches:
             for row in b.itertuples():
                 data, ends, ids = bytes(row.data), np.frombuffer(row.ends, np.int64), row.ids
-                seen, rows = set(), []
-                for start, stop, common in zip(*(x.tolist() for x in _candidates(row, length)), strict=True):
-                    for at, end in ((i, i + 1) for i in range(start, stop)) if common else ((start, stop),):
-                        text = data[at : end + length - 1]
-                        if text not in seen:
-                            seen.add(text)
-                            rows.append((at, text, common))
-                if rows:
-                    at, texts, common = zip(*rows, strict=True)
-                    place = np.array(at)
-                    keys = np.frombuffer(row.anchors, np.int64)[np.searchsorted(np.frombuffer(row.starts, np.int32), place, side="right") - 1].copy()
-                    single = np.array(common)
-                    keys[single] = [xxhash.xxh64_intdigest(t) >> 1 for t, c in zip(texts, common, strict=True) if c]
-                    owner = [ids[i] for i in np.searchsorted(ends, place, side="right")]
-                    yield pd.DataFrame({"key": keys, "doc_id": pd.array(owner, "Int64"), "chunk": row.chunk, "at": place, "text": texts})
+                starts, stops, common = _candidates(row, length)
+
+                def sent(places: np.ndarray, keys: np.ndarray, checks: np.ndarray | int, texts: list[bytes] | None) -> pd.DataFrame:
+                    owner = [ids[i] for i in np.searchsorted(ends, places, side="right")]
+                    return pd.DataFrame({"key": keys, "doc_id": pd.array(owner, "Int64"), "chunk": row.chunk, "at": places,
+                                         "check": checks, "text": texts})
+
+                seen: dict[bytes, int] = {}
+                for start, stop in zip(starts[~common].tolist(), stops[~common].tolist(), strict=True):
+                    seen.setdefault(data[start : stop + length - 1], start)
+                if seen:
+                    places = np.array([*seen.values()])
+                    keys = np.frombuffer(row.anchors, np.int64)[np.searchsorted(np.frombuffer(row.starts, np.int32), places, side="right") - 1]
+                    yield sent(places, keys, 0, [*seen])
+                if common.any():
+                    places = np.concatenate([np.arange(*x) for x in zip(starts[common], stops[common], strict=True)])
+                    marks, checks = (fingerprints(np.frombuffer(data, np.uint8), length, base)[places] for base in BASES)
+                    new = SuffixLevels().add(marks, checks)
+                    yield sent(places[new], marks[new].view(np.int64), checks[new].view(np.int64), None)
 
     def first(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         index = SuffixLevels()
         for b in batches:
-            size = b["text"].str.len().to_numpy(np.int64)
+            texts = b["text"].where(b["text"].notna(), b"")
+            size = texts.str.len().to_numpy(np.int64)
             begin = np.cumsum(size) - size
-            count = size - length + 1
+            single = size == 0  # a window known by its fingerprints
+            count = np.where(single, 1, size - length + 1)
             row = np.repeat(np.arange(len(b)), count)
             within = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-            marks = fingerprints(np.frombuffer(b"".join(b["text"]), np.uint8), length)[begin[row] + within]
-            new = index.add(marks)
+            data = np.frombuffer(b"".join(texts), np.uint8)
+            windows = []
+            for column, base in zip(("key", "check"), BASES, strict=True):
+                marks = b[column].to_numpy(np.int64).view(np.uint64)[row]
+                if len(data):
+                    inside = ~single[row]
+                    marks[inside] = fingerprints(data, length, base)[(begin[row] + within)[inside]]
+                windows.append(marks)
+            new = index.add(*windows)
             if len(new):
                 apart = new + row[new]  # leaves a gap between rows
                 start, stop = _runs(apart)
@@ -219,7 +237,7 @@ def without_repeated_text(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                 yield pd.DataFrame({"chunk": b["chunk"].to_numpy()[own], "start": at, "stop": at + stop - start})
 
     sent = chunks.join(repeated, "chunk").select("chunk", "ids", "ends", "data", "starts", "anchors", "repeated", "common").mapInPandas(
-        send, "key long, doc_id long, chunk long, at long, text binary")
+        send, "key long, doc_id long, chunk long, at long, check long, text binary")
     in_order = sent.repartition(parts, "key").sortWithinPartitions(F.asc_nulls_last("doc_id"), "chunk", "at")
     firsts = stored(in_order.mapInPandas(first, "chunk long, start long, stop long").groupBy("chunk")
                     .agg(F.collect_list("start").alias("new_from"), F.collect_list("stop").alias("new_to")), "first_windows")

@@ -50,12 +50,19 @@ def test_levels_stay_few():
     rng, index, seen = np.random.default_rng(1), SuffixLevels(), set()
     for _ in range(200):
         batch = rng.integers(0, 5000, 50, dtype=np.uint64)
-        new = set(index.add(batch).tolist())
+        new = set(index.add(batch, batch + np.uint64(1)).tolist())
         for i, w in enumerate(batch.tolist()):
             assert (i in new) == (w not in seen)
             seen.add(w)
         assert len(index.levels) <= 14
 
 
+def test_strings_with_one_fingerprint_are_told_apart():
+    index = SuffixLevels()
+    marks, checks = np.array([7, 7, 7, 8], np.uint64), np.array([1, 2, 1, 1], np.uint64)
+    assert index.add(marks, checks).tolist() == [0, 1, 3]
+    assert index.add(np.array([8, 8], np.uint64), np.array([1, 5], np.uint64)).tolist() == [1]
+
+
 def test_empty_table(spark):
     assert without_repeated_text(spark.createDataFrame([], "doc_id long, text string")).count() == 0

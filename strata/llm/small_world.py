@@ -16,11 +16,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.llm.shared import stored
-from strata.llm.vectors import best, matrix, usable
+from strata.llm.vectors import best, matrix, usable, visited
 from strata.sources.tables import read_table
 
 SHARD_ROWS = 8192
@@ -155,8 +155,8 @@ def build_index(vectors: DataFrame, width: int, shard_rows: int = SHARD_ROWS) ->
     return stored(dealt.groupBy("shard").applyInPandas(build, schema), "small_world")
 
 
-def search_index(index: DataFrame, queries: DataFrame, width: int, k: int) -> DataFrame:
-    """The ``k`` nearest rows found for each query: query_id, rank, vec_id, score. Rows with its own id are left out."""
+def search_index(index: DataFrame, queries: DataFrame, width: int, k: int, keep_own: bool = False) -> DataFrame:
+    """The ``k`` nearest rows found for each query: query_id, rank, vec_id, score. Rows with its own id are left out, unless ``keep_own``."""
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
@@ -166,27 +166,30 @@ def search_index(index: DataFrame, queries: DataFrame, width: int, k: int) -> Da
 
     blocks = stored(queries.select("vec_id", "vector").coalesce(1 + queries.count() // (16 * BATCH))
                     .mapInPandas(pack, "asking binary, questions binary"), "small_world_queries")
-    shards = [r.shard for r in index.select("shard").collect()]  # one number for each shard
-    met = blocks.withColumn("shard", F.explode(F.array(*map(F.lit, shards)))).join(index, "shard")
+    shards = index.agg(F.max("shard") + 1).first()[0]
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        graph = None
         for b in batches:
             for r in b.itertuples():
-                ids, points = np.frombuffer(r.ids, np.int64), np.frombuffer(r.points).reshape(-1, width)
-                graph = SmallWorld(points, [np.frombuffer(x, np.int32).reshape(-1, LINKS) for x in r.layers])
+                if not r.asks:
+                    ids, points = np.frombuffer(r.ids, np.int64), np.frombuffer(r.points).reshape(-1, width)
+                    graph = SmallWorld(points, [np.frombuffer(x, np.int32).reshape(-1, LINKS) for x in r.layers])
+                    continue
+                if graph is None:  # a shard without rows
+                    continue
                 asking, questions = np.frombuffer(r.asking, np.int64), np.frombuffer(r.questions).reshape(-1, width)
                 for at in range(0, len(asking), BATCH):
                     own, queries_ = asking[at : at + BATCH, None], questions[at : at + BATCH]
                     found = graph.search(queries_, max(BREADTH, 4 * k))
                     score = np.einsum("ij,ikj->ik", queries_, points[found])
-                    score[(found < 0) | (ids[found] == own)] = -np.inf
+                    score[(found < 0) | ((ids[found] == own) & (not keep_own))] = -np.inf
                     order = np.lexsort((ids[found], -score), axis=1)[:, :k]
                     score, near = np.take_along_axis(score, order, 1), np.take_along_axis(ids[found], order, 1)
                     real = np.isfinite(score)
                     yield pd.DataFrame({"query_id": np.repeat(own[:, 0], real.sum(axis=1)), "vec_id": near[real], "score": score[real]})
 
-    dealt = met.repartition(len(shards), "shard")
-    return best(dealt.mapInPandas(search, "query_id long, vec_id long, score double"), k)
+    return best(visited(index, blocks, shards).mapInPandas(search, "query_id long, vec_id long, score double"), k)
 
 
 def near_neighbours(vectors: DataFrame, is_query: Column, k: int, shard_rows: int = SHARD_ROWS) -> DataFrame:
@@ -201,7 +204,14 @@ def near_neighbours(vectors: DataFrame, is_query: Column, k: int, shard_rows: in
     width = rows.agg(F.max(F.size("vector"))).first()[0]
     if width is None:
         return rows.selectExpr("vec_id query_id", "1 rank", "vec_id", "0D score")
-    return search_index(build_index(rows, width, shard_rows), rows.filter("asks"), width, k)
+    # equal vectors share a node, named by the smallest vec_id, which stands for the first k + 1 of them
+    place = Window.partitionBy("vector").orderBy("vec_id")
+    first = (rows.select("vec_id", "vector").distinct().withColumns({"place": F.row_number().over(place)}).filter(F.col("place") <= k + 1)
+             .groupBy("vector").agg(F.array_sort(F.collect_list("vec_id")).alias("ids")))
+    nodes = stored(first.select(F.col("ids")[0].alias("vec_id"), "vector", "ids"), "distinct_vectors")
+    found = search_index(build_index(nodes, width, shard_rows), rows.filter("asks").select("vec_id", "vector").distinct(), width, k + 1, keep_own=True)
+    shared = found.join(nodes.select("vec_id", "ids"), "vec_id").select("query_id", F.explode("ids").alias("vec_id"), "score")
+    return best(shared.filter("query_id != vec_id"), k)
 
 
 def near_embeddings(spark: SparkSession, tables: str) -> DataFrame:

@@ -17,17 +17,19 @@ from collections.abc import Iterator
 from functools import cache
 from heapq import heapify, heappop, heappush
 from itertools import pairwise
+from string import punctuation
 from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from strata.sources.tables import read_table
 
-KNOWN_RUNS = 1 << 17  # runs of text between spaces whose tokens a worker remembers
+KNOWN_RUNS = 1 << 18  # runs of text between spaces whose tokens a worker remembers
 KNOWN_LENGTH = 64  # longer runs are worked out each time
 # where Python and the tokenizer may differ over white space or the case of letters
 UNLIKE = re.compile("[\x1c-\x1f\u1c80-\u1c8f\ua640-\uabff\U00010000-\U0010ffff]")
@@ -58,10 +60,13 @@ class WordPairs(dict):
         for rank, (a, b) in enumerate(told["model"]["merges"]):
             self.follow[self.vocabulary[a]][self.vocabulary[b]] = rank
         self.joined = [self.vocabulary[a + b] for a, b in told["model"]["merges"]]  # what the rule of each rank makes
+        self.signs = {sign: self.merged(sign) for sign in punctuation}
         self.special = {s: array("i", [i]).tobytes() for s, i in special.items()}
         self.special_tokens = re.compile("(" + "|".join(map(re.escape, sorted(special, key=len, reverse=True))) + ")")
 
     def __missing__(self, run: str) -> bytes:
+        if (sign := self.signs.get(run[-1:])) and run[:-1].isalpha():  # a word and a sign are looked up apart
+            return self[run[:-1]] + sign
         found = self.older.get(run)
         if found is None:
             found = self.merged(run) if _plain(run) else b"".join([self[word] if _plain(word) else self.other(word) for word, _ in self.split(run)])
@@ -129,11 +134,12 @@ def word_pairs(path: str) -> WordPairs:
 
 
 @cache
-def token_strings(path: str) -> dict[int, str]:
-    """The text of every token in a vocabulary file."""
+def token_strings(path: str) -> pa.Array:
+    """The text of every token in a vocabulary file, in order of their numbers."""
     with open(path, encoding="utf-8") as file:
         told = json.load(file)
-    return {i: s for s, i in told["model"]["vocab"].items()} | {t["id"]: t["content"] for t in told["added_tokens"]}
+    strings = {i: s for s, i in told["model"]["vocab"].items()} | {t["id"]: t["content"] for t in told["added_tokens"]}
+    return pa.array([strings.get(i) for i in range(max(strings) + 1)], pa.string())
 
 
 def _encode(pairs: WordPairs, texts: pa.Array) -> pa.ListArray:
@@ -142,8 +148,9 @@ def _encode(pairs: WordPairs, texts: pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.Array.from_buffers(pa.int32(), int(ends[-1]), [None, pa.py_buffer(b"".join(found))]))
 
 
-def _decode(strings: dict[int, str], tokens: pa.ListArray) -> pa.Array:
-    return pa.array((None if ids.values is None else " ".join(map(strings.__getitem__, ids.values.to_pylist())) for ids in tokens), pa.string())
+def _decode(strings: pa.Array, tokens: pa.ListArray) -> pa.Array:
+    words = pa.ListArray.from_arrays(tokens.offsets, strings.take(tokens.values), mask=tokens.is_null() if tokens.null_count else None)
+    return pc.binary_join(words, " ")
 
 
 def encoded(text: str | Column, tokenizer: str) -> Column:

@@ -33,3 +33,16 @@ def test_odd_rows(spark):
     assert [tuple(r) for r in got] == [(0, 1, 1, 2.0), (0, 2, 20, 1.0), (20, 1, 1, 2.0), (20, 2, 0, 1.0)]
     assert near_neighbours(df.limit(0), F.lit(True), 20).count() == 0
     assert near_neighbours(df.limit(1), F.lit(True), 20).count() == 0
+
+
+def test_equal_vectors_give_the_smallest_ids(spark):
+    rows = [(i, [1.0, 2.0]) for i in range(400)] + [(i, [float(i % 7), -1.0]) for i in range(400, 600)]
+    df = spark.createDataFrame(rows, "vec_id long, vector array<double>").repartition(3)
+    got: dict[int, list] = {}
+    for r in near_neighbours(df, F.col("vec_id") % 100 == 0, 20, shard_rows=50).orderBy("query_id", "rank").collect():
+        got.setdefault(r.query_id, []).append((r.vec_id, r.score))
+    vectors = dict(rows)
+    for query, found in got.items():
+        scores = sorted((-sum(x * y for x, y in zip(vectors[query], v, strict=True)), i) for i, v in rows if i != query)
+        assert found == [(i, -s) for s, i in scores[:20]]
+    assert len(got) == 6

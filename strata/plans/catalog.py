@@ -29,7 +29,7 @@ def bulk_requests(spark: SparkSession, root: str) -> DataFrame:
     ``doc_id`` and ``index`` from its metadata, and ``doc`` / ``doc_line_no``,
     the line that follows a non-delete action (null after a delete)."""
     lines = read_table(spark, root, "bulk_lines", ["batch_id", "line_no", "line"]).dropDuplicates(["batch_id", "line_no"])
-    t = F.trim(F.col("line"))
+    t = F.btrim("line", F.lit(" \t\n\v\f\r"))
     lines = lines.select("batch_id", "line_no", t.alias("t")).filter(F.col("t") != "")
     keys = F.json_object_keys("t")
     meta_obj = F.coalesce(*[F.get_json_object("t", f"$.{a}") for a in ACTIONS])
@@ -147,4 +147,4 @@ def catalog_bulk_index(spark: SparkSession, root: str) -> DataFrame:
         F.col("c.field").alias("field"))
     write_version(spark, failed.unionByName(invalid), "catalog_quarantine")
     loc = write_version(spark, docs, "catalog_index")
-    return spark.read.parquet(loc)
+    return spark.read.schema(docs.schema).parquet(loc)

@@ -28,11 +28,9 @@ def account_status_update(spark: SparkSession, root: str, now: str = "2026-04-01
     acc = read_table(spark, root, "accounts") if accounts is None else accounts
     cond = (F.lower(F.trim("status")) == "active") & (F.coalesce("updated_at", "created_at") < _ts(idle_before))
     nxt = M.update_where(acc, cond, {"status": F.lit("inactive"), "updated_at": _ts(now)})
-    written = spark.read.parquet(loc := M.write_version(spark, nxt.drop("changed"), "accounts"))
-    hit = acc.filter(cond).select("user_id", F.lit(True).alias("changed"))
-    spark.createDataFrame([(hit.count(),)], "affected bigint").write.json(f"{loc}/_affected")
-    return written.join(hit, "user_id", "left").select(
-        "user_id", "status", "updated_at", F.coalesce("changed", F.lit(False)).alias("changed"))
+    loc = M.write_version(spark, nxt.drop("changed"), "accounts")
+    nxt.select(F.count_if("changed").alias("affected")).write.json(f"{loc}/_affected")
+    return nxt.select("user_id", "status", "updated_at", "changed")
 
 
 def cancelled_orders_delete(spark: SparkSession, root: str, before: str = "2026-03-01 00:00:00") -> DataFrame:
@@ -40,7 +38,7 @@ def cancelled_orders_delete(spark: SparkSession, root: str, before: str = "2026-
     p = read_table(spark, root, "purchases")
     cond = (F.lower(F.trim("status")) == "cancelled") & (F.col("order_date") < _ts(before))
     loc = M.write_version(spark, M.delete_where(p, cond), "purchases")
-    return spark.read.parquet(loc)
+    return spark.read.schema(p.schema).parquet(loc)
 
 
 def _primary_a_proposals(spark: SparkSession, root: str) -> DataFrame:
@@ -62,10 +60,8 @@ def accounts_upsert(spark: SparkSession, root: str, accounts: DataFrame | None =
                        F.col("w.commit_ts").alias("updated_at"))
     acc = read_table(spark, root, "accounts") if accounts is None else accounts
     nxt = M.upsert(acc, last, "user_id", ["username", "email", "status", "updated_at"])
-    written = spark.read.parquet(M.write_version(spark, nxt.drop("action"), "accounts"))
-    actions = last.select("user_id").join(acc.select("user_id", F.lit("updated").alias("action")), "user_id", "left").fillna("inserted")
-    return written.join(actions, "user_id", "left").fillna("unchanged", ["action"]).select(
-        "user_id", "username", "email", "status", "updated_at", "action")
+    M.write_version(spark, nxt.drop("action"), "accounts")
+    return nxt.select("user_id", "username", "email", "status", "updated_at", "action")
 
 
 def accounts_insert_ignore(spark: SparkSession, root: str) -> DataFrame:
@@ -77,7 +73,7 @@ def accounts_insert_ignore(spark: SparkSession, root: str) -> DataFrame:
     acc = read_table(spark, root, "accounts")
     new = M.insert_ignore(acc, first, "user_id")
     loc = M.write_version(spark, acc.unionByName(new, allowMissingColumns=True), "accounts")
-    return spark.read.parquet(loc).join(new.select("user_id"), "user_id", "left_semi").select(
+    return spark.read.schema(acc.schema).parquet(loc).join(new.select("user_id"), "user_id", "left_semi").select(
         "user_id", "username", "email", "status")
 
 
@@ -100,7 +96,7 @@ def account_cascade_delete(spark: SparkSession, root: str) -> DataFrame:
     before = {"accounts": acc, "purchases": pur, "purchase_lines": lines}
     out = []
     for name, df in nxt.items():
-        written = spark.read.parquet(M.write_version(spark, df, name))
+        written = spark.read.schema(df.schema).parquet(M.write_version(spark, df, name))
         after = written.select(F.count(F.lit(1))).scalar()
         out.append(before[name].agg(F.count(F.lit(1)).alias("b")).select(
             F.lit(name).alias("tbl"), (F.col("b") - after).alias("n_deleted")))

@@ -2,22 +2,24 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators import mutate as M
 from strata.operators.relational import top_n_per_group
-from strata.sources.tables import read_table
+from strata.sources.tables import has_table, read_table
 
 # The accepted forms of an order date, in order; named groups in the order that the parts array gives.
 _TIME = r"(\d\d):(\d\d):(\d\d)"
 DATE_FORMATS = [
-    (rf"^(\d{{4}})-(\d\d)-(\d\d) {_TIME}$", (1, 2, 3)),
-    (rf"^(\d{{4}})-(\d\d)-(\d\d)T{_TIME}(?:\.(\d{{1,6}}))?(?:Z|([+-])(\d\d):(\d\d))$", (1, 2, 3)),
-    (r"^(\d{4})-(\d\d)-(\d\d)$", (1, 2, 3)),
-    (r"^(\d\d)/(\d\d)/(\d{4})$", (3, 2, 1)),
-    (r"^(\d\d)/(\d\d)/(\d{4})$", (3, 1, 2)),
-    (r"^(\d{4})(\d\d)(\d\d)$", (1, 2, 3)),
+    (rf"^(\d{{4}})-(\d\d)-(\d\d) {_TIME}\z", (1, 2, 3)),
+    (rf"^(\d{{4}})-(\d\d)-(\d\d)T{_TIME}(?:\.(\d{{1,6}}))?(?:Z|([+-])(\d\d):(\d\d))\z", (1, 2, 3)),
+    (r"^(\d{4})-(\d\d)-(\d\d)\z", (1, 2, 3)),
+    (r"^(\d\d)/(\d\d)/(\d{4})\z", (3, 2, 1)),
+    (r"^(\d\d)/(\d\d)/(\d{4})\z", (3, 1, 2)),
+    (r"^(\d{4})(\d\d)(\d\d)\z", (1, 2, 3)),
 ]
 FIRST_MS, LAST_MS = -62_135_596_800_000, 253_402_300_799_999  # the years 1 to 9999
 
@@ -42,7 +44,7 @@ def _read_date(text: Column, pattern: str, order: tuple[int, int, int]) -> Colum
 def order_date_formats(spark: SparkSession, root: str) -> DataFrame:
     """Every imported order's date as a time, and the number of the first format that fits; nulls where none does."""
     text = F.trim("ordered_at")
-    number = F.when(F.regexp_like(text, F.lit(r"^-?\d+$")), text.try_cast("bigint"))
+    number = F.when(F.regexp_like(text, F.lit(r"^-?\d+\z")), text.try_cast("bigint"))
     epoch = F.when(number.between(FIRST_MS, LAST_MS), F.timestamp_millis(number))
     times = F.array(*(_read_date(text, *f) for f in DATE_FORMATS), epoch)
     rows = read_table(spark, root, "order_imports", ["import_id", "ordered_at"]).select("import_id", times.alias("times"))
@@ -130,17 +132,25 @@ SELECT s_suppkey, s_name, n_name, r_name FROM supplier JOIN nation ON n_nationke
 def orders_archive(spark: SparkSession, root: str, before: str = "2026-02-01 00:00:00") -> DataFrame:
     """Move orders placed before a time, and their lines, from the live tables to archive tables.
 
-    Writes four tables, archive and live, and returns each archived order with its number of lines.
+    Writes the next versions of four tables, archive and live. The tables ``purchases_archive`` and
+    ``purchase_lines_archive``, where there are any, are the archive so far and stay in it. Returns each
+    archived order with its number of lines.
     """
     orders, lines = read_table(spark, root, "purchases"), read_table(spark, root, "purchase_lines")
     old = F.col("order_date") < F.lit(before).cast("timestamp")
-    archived = spark.read.parquet(M.write_version(spark, orders.filter(old).dropDuplicates(["order_id"]), "purchases_archive"))
-    keys = archived.select("order_id")
-    moved = spark.read.parquet(M.write_version(spark, lines.join(keys, "order_id", "left_semi"), "purchase_lines_archive"))
+
+    def archived(name: str, moved: DataFrame) -> DataFrame:
+        earlier = [read_table(spark, root, name).select(moved.columns)] if has_table(spark, root, name) else []
+        return spark.read.schema(moved.schema).parquet(M.write_version(spark, reduce(DataFrame.union, earlier, moved), name))
+
+    moved = orders.filter(old).dropDuplicates(["order_id"])
+    keys = moved.select("order_id")
+    all_orders = archived("purchases_archive", moved).dropDuplicates(["order_id"])
+    all_lines = archived("purchase_lines_archive", lines.join(keys, "order_id", "left_semi").select(lines.columns))
     M.write_version(spark, M.delete_where(orders, old), "purchases")
-    M.write_version(spark, lines.join(keys, "order_id", "left_anti"), "purchase_lines")
-    counts = moved.groupBy("order_id").agg(F.count("*").alias("n_lines"))
-    return archived.join(counts, "order_id", "left").select("order_id", "order_date", F.coalesce("n_lines", F.lit(0)).alias("n_lines"))
+    M.write_version(spark, lines.join(keys, "order_id", "left_anti").select(lines.columns), "purchase_lines")
+    counts = all_lines.groupBy("order_id").agg(F.count("*").alias("n_lines"))
+    return all_orders.join(counts, "order_id", "left").select("order_id", "order_date", F.coalesce("n_lines", F.lit(0)).alias("n_lines"))
 
 
 ORDERS_ARCHIVE_SQL = """

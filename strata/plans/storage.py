@@ -8,8 +8,11 @@ metadata stay with Spark; nothing is collected but per-partition summaries).
 
 from __future__ import annotations
 
+import fnmatch
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from strata.functions.hashing import md5_bucket
 from strata.operators.relational import consecutive_ids
@@ -54,7 +57,7 @@ def purchases_range_partition(spark: SparkSession, root: str) -> DataFrame:
     p = read_table(spark, root, "purchases").withColumn("partition", range_partition("order_date", PURCHASE_MONTHS))
     loc = new_location(spark, "purchases_by_month")
     p.write.partitionBy("partition").parquet(loc)
-    w = spark.read.parquet(loc)
+    w = spark.read.schema(p.schema).parquet(loc)
     return w.groupBy("partition").agg(F.count(F.lit(1)).alias("n_rows"), F.min("order_date").alias("min_order_date"),
                                       F.max("order_date").alias("max_order_date"))
 
@@ -80,7 +83,7 @@ def accounts_list_partition(spark: SparkSession, root: str) -> DataFrame:
     a = read_table(spark, root, "accounts").withColumn("partition", list_partition("country_code", COUNTRY_LISTS))
     loc = new_location(spark, "accounts_by_region")
     a.write.partitionBy("partition").parquet(loc)
-    return spark.read.parquet(loc).groupBy("partition").agg(F.count(F.lit(1)).alias("n_rows"))
+    return spark.read.schema(a.schema).parquet(loc).groupBy("partition").agg(F.count(F.lit(1)).alias("n_rows"))
 
 
 def commands_hash_partition(spark: SparkSession, root: str, buckets: int = 16) -> DataFrame:
@@ -88,7 +91,7 @@ def commands_hash_partition(spark: SparkSession, root: str, buckets: int = 16) -
     c = read_table(spark, root, "command_log").withColumn("bucket", md5_bucket(F.col("key"), buckets))
     loc = new_location(spark, "commands_by_bucket")
     c.repartition(buckets, "bucket").write.partitionBy("bucket").parquet(loc)
-    w = spark.read.parquet(loc)
+    w = spark.read.schema(c.schema).parquet(loc)
     return w.groupBy("bucket").agg(F.count(F.lit(1)).alias("n_rows"), F.count_distinct("key").alias("n_keys")) \
             .select(F.col("bucket").cast("int"), "n_rows", "n_keys")
 
@@ -102,7 +105,7 @@ def activity_clustered_write(spark: SparkSession, root: str, files: int | None =
     n = files or int(spark.conf.get("spark.sql.shuffle.partitions"))
     loc = new_location(spark, "activity_clustered")
     log.repartitionByRange(n, "event_ts").sortWithinPartitions("event_ts").write.parquet(loc)
-    w = spark.read.parquet(loc).select("event_ts", F.col("_metadata.file_name").alias("block"))
+    w = spark.read.schema(log.schema).parquet(loc).select("event_ts", F.col("_metadata.file_name").alias("block"))
     return w.groupBy("block").agg(F.count(F.lit(1)).alias("n_rows"), F.min("event_ts").alias("min_ts"),
                                   F.max("event_ts").alias("max_ts"))
 
@@ -144,20 +147,14 @@ def take_snapshot(spark: SparkSession, df: DataFrame, part: str, previous_manife
         F.when(F.col("copied"), F.concat(F.lit(f"{loc}/data/{part}="), F.col(part)))
          .otherwise(F.col("_loc0") if previous_manifest is not None else F.lit(None)).alias("location"))
     manifest.write.parquet(f"{loc}/manifest")
-    return spark.read.parquet(f"{loc}/manifest")
+    return spark.read.schema(manifest.schema).parquet(f"{loc}/manifest")
 
 
-def restore_snapshot(spark: SparkSession, manifest: DataFrame, part: str, name: str) -> DataFrame:
-    """Restore a snapshot under a new table name from its manifest's partition folders."""
+def restore_snapshot(spark: SparkSession, manifest: DataFrame, schema: StructType, name: str) -> DataFrame:
+    """Restore a snapshot of rows of ``schema`` under a new table name from its manifest's partition folders."""
     locations = [r["location"] for r in manifest.select("location").collect()]  # one per partition
-    parts = [spark.read.parquet(p) for p in locations]
-    if not parts:
-        raise ValueError("empty snapshot")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    restored = out
-    restored.createOrReplaceTempView(name)
+    rows = spark.read.schema(schema).parquet(*locations) if locations else spark.createDataFrame([], schema)
+    rows.createOrReplaceTempView(name)
     return spark.table(name)
 
 
@@ -169,11 +166,12 @@ def purchases_incremental_snapshot(spark: SparkSession, root: str, previous_befo
     restored under a new name.
     """
     part = "partition"
-    pur = read_table(spark, root, "purchases").withColumn(part, _month_partition("order_date"))
+    orders = read_table(spark, root, "purchases")
+    pur = orders.withColumn(part, _month_partition("order_date"))
     base = new_location(spark, "purchases_snapshots")
     m1 = take_snapshot(spark, pur.filter(F.col("created_at") < _ts(previous_before)), part, None, f"{base}/s1")
     m2 = take_snapshot(spark, pur, part, m1, f"{base}/s2")
-    restore_snapshot(spark, m2, part, "purchases_restored")
+    restore_snapshot(spark, m2, orders.schema, "purchases_restored")
     a = m1.select(part, F.col("n_rows").alias("n_rows_before"))
     b = m2.select(part, F.col("n_rows").alias("n_rows_now"), "copied")
     j = a.join(b, part, "full_outer")
@@ -199,8 +197,9 @@ def activity_rollover(spark: SparkSession, root: str, max_rows: int = 100000) ->
     gen_no = F.col("_g0") + F.floor((F.col("_n") - F.col("_first")) / max_rows) + 1
     g = g.withColumn("generation", F.format_string("activity-%06d", gen_no.cast("bigint")))
     loc = new_location(spark, "activity_generations")
-    g.drop("_day", "_n", "_first", "_g0").write.partitionBy("generation").parquet(loc)
-    written = spark.read.parquet(loc)
+    g = g.drop("_day", "_n", "_first", "_g0")
+    g.write.partitionBy("generation").parquet(loc)
+    written = spark.read.schema(g.schema).parquet(loc)
     summary = written.groupBy("generation").agg(F.min("event_ts").alias("first_ts"), F.max("event_ts").alias("last_ts"),
                                                 F.count(F.lit(1)).alias("n_rows"))
     newest = summary.select(F.max("generation")).scalar()
@@ -229,8 +228,9 @@ def activity_retention_tiers(spark: SparkSession, root: str, now: str = "2026-04
         tier = F.when(age_days < limit, F.lit(name)) if tier is None else tier.when(age_days < limit, F.lit(name))
     tiers = dates.select("event_date", tier.alias("tier")).filter(F.col("tier").isNotNull())
     loc = new_location(spark, "activity_tiers")
-    log.join(tiers, "event_date").write.partitionBy("tier", "event_date").parquet(loc)
-    return spark.read.parquet(loc).groupBy("event_date", "tier").agg(F.count(F.lit(1)).alias("n_rows"))
+    kept = log.join(tiers, "event_date")
+    kept.write.partitionBy("tier", "event_date").parquet(loc)
+    return spark.read.schema(kept.schema).parquet(loc).groupBy("event_date", "tier").agg(F.count(F.lit(1)).alias("n_rows"))
 
 
 # ----------------------------------------------------------------- several indices read as one
@@ -246,7 +246,7 @@ def multi_index_scan(spark: SparkSession, root: str, pattern: str = "activity-*"
     log = read_table(spark, root, "activity_log").withColumn("index", iso_week_index("event_ts"))
     loc = new_location(spark, "activity_weekly")
     log.write.partitionBy("index").parquet(loc)
-    scanned = spark.read.option("basePath", loc).parquet(f"{loc}/index={pattern}")
+    scanned = spark.read.schema(log.schema).parquet(loc).filter(F.col("index").rlike(fnmatch.translate(pattern)))  # prunes partitions
     origin = F.regexp_extract(F.col("_metadata.file_path"), r"index=([^/]+)/", 1)
     return scanned.select(origin.alias("index_name")).groupBy("index_name").agg(F.count(F.lit(1)).alias("n_rows"))
 

@@ -20,3 +20,9 @@ def read_table(spark: SparkSession, root: str, name: str, columns: list[str] | N
     reader = spark.read.schema(schema) if schema else spark.read
     df = reader.parquet(table_path(root, name))
     return df.select(*columns) if columns else df
+
+
+def has_table(spark: SparkSession, root: str, name: str) -> bool:
+    """Whether the folder holds a table of that name."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(root, name))
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)

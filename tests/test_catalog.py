@@ -171,3 +171,10 @@ def test_state_carries_across_requests(spark, tmp_path):
     assert set(rows) == {"X"}
     assert rows["X"].version == 3 and float(rows["X"].price) == 2.5 and rows["X"].name == "n"
     assert rows["X"].product_id == "X"
+
+
+def test_white_space_lines_are_skipped(spark, tmp_path):
+    lines = ['{"index": {"_index": "catalog", "_id": "1"}}', "\t", ' \t{"product_id": "1", "name": "lamp"}\r', "\r"]
+    spark.createDataFrame([(1, i, line) for i, line in enumerate(lines)], "batch_id long, line_no int, line string").write.parquet(f"{tmp_path}/bulk_lines.parquet")
+    assert catalog.catalog_rejects(spark, str(tmp_path)).count() == 0
+    assert catalog.catalog_bulk_index(spark, str(tmp_path)).count() == 1

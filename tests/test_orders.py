@@ -31,7 +31,8 @@ def parsed(text: str | None) -> tuple:
 
 def test_date_formats(spark, sf, tmp_path):
     made = ["03/04/2026", "03/24/2026", "20261399", "2026-02-30", "2026-01-01 10:00:60", "0000-01-01", " 2026-01-02T03:04:05.5+02:00 ", "2026-01-02T03:04:05Z",
-            "-1", "99999999999999999999", "2026-1-2", "٢٠٢٦-٠١-٠١", "", None, "soon", "2026-01-02T03:04:05", "2024-02-29", "2026-01-01 24:00:00"]
+            "-1", "99999999999999999999", "2026-1-2", "٢٠٢٦-٠١-٠١", "", None, "soon", "2026-01-02T03:04:05", "2024-02-29", "2026-01-01 24:00:00",
+            "2026-01-01\n", "20260101\n", "1000\n", "01/02/2026\r\n"]
     rows = spark.read.parquet(f"{sf}/order_imports.parquet").select("import_id", "ordered_at").union(
         spark.createDataFrame([(-i, t) for i, t in enumerate(made, 1)], "import_id long, ordered_at string"))
     rows.write.parquet(f"{tmp_path}/order_imports.parquet")

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from strata.functions.documents import check_documents
 from strata.functions.text import decode_entities
-from strata.plans import mutate
+from strata.plans import catalog, mutate, orders, storage
+from tests.oracle import canonical
 
 
 @pytest.mark.parametrize("change", [mutate.accounts_upsert, mutate.account_status_update])
@@ -35,3 +36,47 @@ def test_far_dates(spark):
     docs = spark.createDataFrame([("index", '{"product_id": "p", "created_at": "3000-01-01"}'), ("index", "{")], "op string, text string")
     got = docs.select(check_documents("op", "text").alias("c")).select("c.reason", "c.created_at").collect()
     assert [tuple(r) for r in got] == [(None, dt.datetime(3000, 1, 1)), ("bad_json", None)]
+
+
+def test_repeated_and_missing_ids_keep_their_rows(spark, tiny, tmp_path):
+    accounts = spark.read.parquet(f"{tiny}/accounts.parquet")
+    idle = {"status": F.lit("active"), "updated_at": F.lit("2025-01-01").cast("timestamp")}
+    some = accounts.orderBy("user_id").limit(3).withColumns(idle)
+    rows = some.union(some).union(some.withColumn("user_id", F.lit(None).cast("long")))
+    assert [r.changed for r in mutate.account_status_update(spark, tiny, accounts=rows).collect()] == [True] * 9
+    upserted = mutate.accounts_upsert(spark, tiny, accounts=rows)
+    assert upserted.filter("action != 'inserted'").count() == 9
+
+
+def test_archiving_again_keeps_the_archive(spark, tiny, tmp_path, monkeypatch):
+    write = orders.M.write_version
+
+    def write_both(session, df, name):
+        df.write.parquet(f"{target}/{name}.parquet")
+        return write(session, df, name)
+
+    monkeypatch.setattr(orders.M, "write_version", write_both)
+    target = tmp_path / "first"
+    first = canonical(orders.orders_archive(spark, tiny).collect())
+    source, target = target, tmp_path / "second"
+    assert canonical(orders.orders_archive(spark, str(source)).collect()) == first and first
+    for name in ("purchases", "purchase_lines", "purchases_archive", "purchase_lines_archive"):
+        a, b = (canonical(spark.read.parquet(f"{t}/{name}.parquet").collect()) for t in (source, target))
+        assert a == b
+
+
+def test_snapshot_restores_its_rows(spark, tiny):
+    storage.purchases_incremental_snapshot(spark, tiny)
+    a, b = spark.table("purchases_restored"), spark.read.parquet(f"{tiny}/purchases.parquet")
+    assert a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+
+
+@pytest.mark.parametrize("job", [
+    storage.purchases_range_partition, storage.accounts_list_partition, storage.commands_hash_partition, storage.activity_clustered_write,
+    storage.purchases_incremental_snapshot, storage.activity_rollover, storage.activity_retention_tiers, storage.multi_index_scan,
+    storage.schema_evolve_backfill, mutate.account_status_update, mutate.cancelled_orders_delete, mutate.accounts_upsert, mutate.accounts_insert_ignore,
+    orders.orders_archive, catalog.catalog_bulk_index, catalog.catalog_rejects])
+def test_empty_tables_give_empty_results(spark, tiny, tmp_path, job):
+    for name in ("purchases", "purchase_lines", "accounts", "command_log", "activity_log", "row_changes", "bulk_lines"):
+        spark.read.parquet(f"{tiny}/{name}.parquet").limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
+    assert job(spark, str(tmp_path)).count() == 0

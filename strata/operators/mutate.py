@@ -1,9 +1,9 @@
 """Row-level changes on immutable tables: each operator returns the next version.
 
 Parquet tables take no UPDATE, DELETE or MERGE, so a change is a projection
-(update), a filter (delete) or a join (upsert, insert-ignore) producing the
-whole next version, which ``write_version`` stores in a fresh folder; the
-folder being read is never overwritten.
+(update), a filter (delete) or a join (upsert, insert-ignore) over the rows it
+may touch. ``strata.operators.versions`` finds the files with those rows and
+writes them anew; ``write_version`` stores a whole table in a fresh folder.
 """
 
 from __future__ import annotations

@@ -1,17 +1,21 @@
 """Table changes and integrity checks on the shop tables.
 
-Every change writes the next version of its table to a fresh folder under
-the session's storage root and returns rows read back from it.
+Every change writes the next version of its table to a fresh folder under the
+session's storage root. Files without a touched row are shared with the version before.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.operators import mutate as M
+from strata.operators.relational import materialised
+from strata.operators.versions import parted_by_touch, read_version, write_changed
 from strata.session import new_location
-from strata.sources.tables import read_table
+from strata.sources.tables import read_table, table_path
 
 
 def _ts(s: str):
@@ -19,26 +23,26 @@ def _ts(s: str):
 
 
 def account_status_update(spark: SparkSession, root: str, now: str = "2026-04-01 00:00:00",
-                          idle_before: str = "2026-01-01 00:00:00", accounts: DataFrame | None = None) -> DataFrame:
+                          idle_before: str = "2026-01-01 00:00:00", accounts: str | None = None) -> DataFrame:
     """Mark long-idle active accounts inactive, stamping ``updated_at`` on changed rows.
 
-    Writes the next version of accounts, which has the table's own columns only, and
-    the affected row count next to it. ``accounts`` may be an earlier version.
+    Writes the next version of accounts and the affected row count next to it.
+    ``accounts`` may be the folder of an earlier version.
     """
-    acc = read_table(spark, root, "accounts") if accounts is None else accounts
+    acc = read_version(spark, accounts or table_path(root, "accounts"))
     cond = (F.lower(F.trim("status")) == "active") & (F.coalesce("updated_at", "created_at") < _ts(idle_before))
-    nxt = M.update_where(acc, cond, {"status": F.lit("inactive"), "updated_at": _ts(now)})
-    loc = M.write_version(spark, nxt.drop("changed"), "accounts")
-    nxt.select(F.count_if("changed").alias("affected")).write.json(f"{loc}/_affected")
-    return nxt.select("user_id", "status", "updated_at", "changed")
+    sets = {"status": F.lit("inactive"), "updated_at": _ts(now)}
+    old, kept = parted_by_touch(acc, lambda rows: rows.filter(cond))
+    loc = write_changed("accounts", M.update_where(old, cond, sets).drop("changed"), kept)
+    old.select(F.count_if(cond).alias("affected")).write.json(f"{loc}/affected")
+    return M.update_where(acc, cond, sets).select("user_id", "status", "updated_at", "changed")
 
 
 def cancelled_orders_delete(spark: SparkSession, root: str, before: str = "2026-03-01 00:00:00") -> DataFrame:
     """Delete cancelled purchases placed before March 2026; return the next version."""
-    p = read_table(spark, root, "purchases")
     cond = (F.lower(F.trim("status")) == "cancelled") & (F.col("order_date") < _ts(before))
-    loc = M.write_version(spark, M.delete_where(p, cond), "purchases")
-    return spark.read.schema(p.schema).parquet(loc)
+    old, kept = parted_by_touch(read_version(spark, table_path(root, "purchases")), lambda rows: rows.filter(cond))
+    return read_version(spark, write_changed("purchases", M.delete_where(old, cond), kept))
 
 
 def _primary_a_proposals(spark: SparkSession, root: str) -> DataFrame:
@@ -47,34 +51,36 @@ def _primary_a_proposals(spark: SparkSession, root: str) -> DataFrame:
     return log.dropDuplicates(["node", "seq"])
 
 
-def accounts_upsert(spark: SparkSession, root: str, accounts: DataFrame | None = None) -> DataFrame:
+def accounts_upsert(spark: SparkSession, root: str, accounts: str | None = None) -> DataFrame:
     """Upsert the latest account images of the primary change log into accounts.
 
     Writes the next version of accounts, which has the table's own columns only.
-    ``accounts`` may be an earlier version.
+    ``accounts`` may be the folder of an earlier version.
     """
     props = _primary_a_proposals(spark, root)
     last = props.groupBy("key").agg(F.max_by(F.struct("after", "commit_ts"), F.struct("txid", "seq")).alias("w"))
-    last = last.select(F.col("key").alias("user_id"), F.col("w.after.username").alias("username"),
-                       F.col("w.after.email").alias("email"), F.col("w.after.status").alias("status"),
-                       F.col("w.commit_ts").alias("updated_at"))
-    acc = read_table(spark, root, "accounts") if accounts is None else accounts
-    nxt = M.upsert(acc, last, "user_id", ["username", "email", "status", "updated_at"])
-    M.write_version(spark, nxt.drop("action"), "accounts")
-    return nxt.select("user_id", "username", "email", "status", "updated_at", "action")
+    last = materialised(last.select(F.col("key").alias("user_id"), F.col("w.after.username").alias("username"),
+                                    F.col("w.after.email").alias("email"), F.col("w.after.status").alias("status"),
+                                    F.col("w.commit_ts").alias("updated_at")))
+    acc = read_version(spark, accounts or table_path(root, "accounts"))
+    old, kept = parted_by_touch(acc, lambda rows: rows.join(last, "user_id", "left_semi"))
+    # a key that no touched file holds is in no file, so it is new
+    changed = M.upsert(old, last, "user_id", ["username", "email", "status", "updated_at"])
+    write_changed("accounts", changed.drop("action"), kept, "user_id")
+    return changed.unionByName(kept.withColumn("action", F.lit("unchanged"))).select(
+        "user_id", "username", "email", "status", "updated_at", "action")
 
 
 def accounts_insert_ignore(spark: SparkSession, root: str) -> DataFrame:
-    """Insert the first primary account image of each user id that accounts lacks."""
+    """Insert the first primary account image of each user id that accounts lacks; return the inserted rows."""
     props = _primary_a_proposals(spark, root).filter(F.col("after").isNotNull())
     first = props.groupBy("key").agg(F.min_by("after", F.struct("txid", "seq")).alias("a")).select(
         F.col("key").alias("user_id"), F.col("a.username").alias("username"), F.col("a.email").alias("email"),
         F.col("a.status").alias("status"))
-    acc = read_table(spark, root, "accounts")
-    new = M.insert_ignore(acc, first, "user_id")
-    loc = M.write_version(spark, acc.unionByName(new, allowMissingColumns=True), "accounts")
-    return spark.read.schema(acc.schema).parquet(loc).join(new.select("user_id"), "user_id", "left_semi").select(
-        "user_id", "username", "email", "status")
+    acc = read_version(spark, table_path(root, "accounts"))
+    new = acc.limit(0).unionByName(M.insert_ignore(acc, first, "user_id"), allowMissingColumns=True)
+    loc = write_changed("accounts", new, acc, "user_id")
+    return spark.read.schema(acc.schema).parquet(f"{loc}/data").select("user_id", "username", "email", "status")
 
 
 def account_cascade_delete(spark: SparkSession, root: str) -> DataFrame:
@@ -82,28 +88,19 @@ def account_cascade_delete(spark: SparkSession, root: str) -> DataFrame:
 
     Writes the next version of all three tables and counts the removed rows.
     """
-    acc = read_table(spark, root, "accounts")
-    pur = read_table(spark, root, "purchases")
-    lines = read_table(spark, root, "purchase_lines")
-    gone = F.coalesce(F.lower(F.trim("status")) == "suspended", F.lit(False))
-    dead_users = acc.filter(gone).select("user_id")
-    dead_orders = pur.join(dead_users, "user_id", "left_semi").select("order_id").distinct()
-    nxt = {
-        "accounts": acc.filter(~gone),
-        "purchases": pur.join(dead_users, "user_id", "left_anti"),
-        "purchase_lines": lines.join(dead_orders, "order_id", "left_anti"),
-    }
-    before = {"accounts": acc, "purchases": pur, "purchase_lines": lines}
-    out = []
-    for name, df in nxt.items():
-        written = spark.read.schema(df.schema).parquet(M.write_version(spark, df, name))
-        after = written.select(F.count(F.lit(1))).scalar()
-        out.append(before[name].agg(F.count(F.lit(1)).alias("b")).select(
-            F.lit(name).alias("tbl"), (F.col("b") - after).alias("n_deleted")))
-    res = out[0]
-    for o in out[1:]:
-        res = res.unionByName(o)
-    return res
+    acc, pur, lines = (read_version(spark, table_path(root, t)) for t in ("accounts", "purchases", "purchase_lines"))
+    suspended = F.lower(F.trim("status")) == "suspended"
+    users = materialised(acc.filter(suspended).select("user_id").distinct())
+    orders = materialised(pur.join(users, "user_id", "left_semi").select("order_id").distinct())
+    steps = [("accounts", acc, lambda rows: rows.filter(suspended), lambda rows: M.delete_where(rows, suspended)),
+             ("purchases", pur, lambda rows: rows.join(users, "user_id", "left_semi"), lambda rows: rows.join(users, "user_id", "left_anti")),
+             ("purchase_lines", lines, lambda rows: rows.join(orders, "order_id", "left_semi"), lambda rows: rows.join(orders, "order_id", "left_anti"))]
+    counts = []
+    for name, table, gone, left in steps:
+        old, kept = parted_by_touch(table, gone)
+        write_changed(name, left(old).select(table.columns), kept)
+        counts.append(gone(old).agg(F.count(F.lit(1)).alias("n_deleted")).select(F.lit(name).alias("tbl"), "n_deleted"))
+    return reduce(DataFrame.union, counts)
 
 
 # Undeclared relations of the shop schema: (child table, column, parent table, column).

@@ -7,7 +7,8 @@ aggregates and joins:
 * a counter or score is its last *reset* (a set, a removal or a delete of the
   whole key) plus the valid increments after it;
 * a set member or hash field is present when its last add/set comes after
-  both its last removal and the last delete of the key.
+  both its last removal and the last delete of the key;
+* a list that is only pushed to and popped from follows from running sums.
 
 Aggregates merge hot keys map-side.  Commands whose effect depends on the
 state in a way no closed form captures (lists trimmed by position, guarded
@@ -22,9 +23,11 @@ from __future__ import annotations
 from typing import Iterable, Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.operators.relational import materialised
+
 INT64 = r"^-?[0-9]+$"
 
 
@@ -93,6 +96,47 @@ def membership(adds_removes: DataFrame, key_deletes: DataFrame, member: list[str
     return j.filter(present).select(*member, *[F.col(f"r.{c}").alias(c) for c in value_cols])
 
 
+def list_items(commands: DataFrame, key_deletes: list[str], block: int = 1_000_000) -> DataFrame:
+    """What pushes, pops and deletes leave in each list: key, pos (from the head, 0 first), value.
+
+    ``commands`` has key, seq, op and value. No task holds a whole list or its history. A list's length is the
+    running sum of +1 for a push and -1 for a pop, held at zero: a pop fails exactly where that sum falls below all
+    earlier ones. The commands that succeed move the ends of the list, so each push has a slot, and the last push
+    to a slot between the two ends is an item. Running sums are taken in blocks of ``block`` sequence numbers; each
+    block then adds what the blocks before it left, of which there is one row a block.
+    """
+    deleted = commands.filter(F.col("op").isin(key_deletes)).groupBy("key").agg(F.max("seq").alias("gone"))
+    live = (commands.filter(F.col("op").isin("LPUSH", "RPUSH", "LPOP", "BLPOP", "RPOP")).join(deleted, "key", "left")
+            .filter(F.col("gone").isNull() | (F.col("seq") > F.col("gone"))))
+    push, left = F.col("op").isin("LPUSH", "RPUSH"), F.col("op").isin("LPUSH", "LPOP", "BLPOP")
+    rows = live.select("key", "seq", "value", push.alias("push"), left.alias("left"), F.floor(F.col("seq") / block).alias("block"),
+                       F.when(push, 1).otherwise(-1).alias("step"))
+    so_far = Window.partitionBy("key", "block").orderBy("seq", "push", "left", "value").rowsBetween(Window.unboundedPreceding, 0)
+    blocks_before = Window.partitionBy("key").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+
+    sums = rows.withColumn("sum", F.sum("step").over(so_far))
+    ends = sums.groupBy("key", "block").agg(F.sum("step").alias("total"), F.min("sum").alias("lowest"))
+    ends = ends.withColumn("base", F.coalesce(F.sum("total").over(blocks_before), F.lit(0)))
+    ends = ends.select("key", "block", "base", F.least(F.lit(0), F.min(F.col("base") + F.col("lowest")).over(blocks_before)).alias("floor"))
+    # the sum before a failing pop is the lowest so far, and the pop takes it one lower
+    at = F.col("base") + F.col("sum")
+    earlier = F.min("sum").over(so_far.rowsBetween(Window.unboundedPreceding, -1))
+    done = sums.withColumn("earlier", earlier).join(ends, ["key", "block"]).filter(
+        F.col("push") | (at >= F.least("floor", F.col("base") + F.col("earlier"))))
+
+    moved = done.select("key", "block", "seq", "value", "push", "left",
+                        F.when(F.col("left"), -F.col("step")).otherwise(0).alias("head"), F.when(F.col("left"), 0).otherwise(F.col("step")).alias("tail"))
+    moved = materialised(moved.withColumn("slot", F.when(F.col("left"), F.sum("head").over(so_far)).otherwise(F.sum("tail").over(so_far) - 1)))
+    ends = moved.groupBy("key", "block").agg(F.sum("head").alias("head"), F.sum("tail").alias("tail"))
+    ends = ends.select("key", "block", *(F.coalesce(F.sum(c).over(blocks_before), F.lit(0)).alias(f"{c}_base") for c in ("head", "tail")),
+                       *(F.sum(c).over(Window.partitionBy("key")).alias(c) for c in ("head", "tail")))
+    slot = F.col("slot") + F.when(F.col("left"), F.col("head_base")).otherwise(F.col("tail_base"))
+    pushed = moved.filter("push").drop("head", "tail").join(ends, ["key", "block"]).select(
+        "key", "seq", "value", (slot - F.col("head")).alias("pos"), (F.col("tail") - F.col("head")).alias("length"))
+    items = pushed.filter("pos >= 0 and pos < length").groupBy("key", "pos").agg(F.max_by("value", "seq").alias("value"))
+    return items.select("key", F.col("pos").cast("int").alias("pos"), "value")
+
+
 # ---------------------------------------------------------------------------
 # Ordered folds for order-dependent commands.
 # ---------------------------------------------------------------------------

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from strata.functions.hashing import cluster_slot
 from strata.functions.text import glob_to_like
 from strata.operators import keyed as K
-from strata.operators.relational import consecutive_ids, numbered_within, running_total
+from strata.operators.relational import consecutive_ids, materialised, numbered_within, running_total
 from strata.session import new_location
 from strata.sources.tables import read_table
 
@@ -77,19 +77,22 @@ def kv_counter(spark: SparkSession, root: str) -> DataFrame:
     return _counter_values(_log(spark, root, _prefix("views:") | _prefix("ratelimit:")))
 
 
-def _counter_values(log: DataFrame) -> DataFrame:
-    """Final integer value of every key changed by INCR / DECR / INCRBY (null when its stored value is not an integer)."""
+def _counters(log: DataFrame) -> DataFrame:
+    """Final text of every key after its SETs, deletes and INCR / DECR / INCRBY, which leave text that is no integer as it is."""
     resets = log.filter(F.col("op").isin("SET", *DELETES)).select(
         "key", "seq", (F.col("op") == "SET").alias("present"), F.col("value").alias("base"))
     delta = (F.when(F.col("op") == "INCR", F.lit(1)).when(F.col("op") == "DECR", F.lit(-1))
              .when(F.col("op") == "INCRBY", K.as_int64(F.col("value"))))
     incs = log.filter(F.col("op").isin("INCR", "DECR", "INCRBY")).select("key", "seq", delta.cast("bigint").alias("delta")) \
               .filter(F.col("delta").isNotNull())
-    st = K.counter_state(resets, None, incs, ["key"], ["key"])
-    base = K.as_int64(F.col("base"))
-    # a stored non-integer makes every later increment fail and reads as null
-    value = F.when(F.col("base").isNull(), F.col("total")).when(base.isNotNull(), base + F.col("total"))
-    return st.filter("present").select("key", value.cast("bigint").alias("value"))
+    st = K.counter_state(resets, None, incs, ["key"], ["key"]).filter("present")
+    total = F.when(F.col("base").isNull(), F.col("total")).otherwise(K.as_int64(F.col("base")) + F.col("total"))
+    return st.select("key", F.when(F.col("n_incr") > 0, F.coalesce(total.cast("string"), "base")).otherwise(F.col("base")).alias("value"))
+
+
+def _counter_values(log: DataFrame) -> DataFrame:
+    """Final integer value of every counter (null when its stored value is not an integer)."""
+    return _counters(log).select("key", K.as_int64(F.col("value")).alias("value"))
 
 
 class _ExpiryFold(K.Fold):
@@ -147,8 +150,7 @@ def kv_scan(spark: SparkSession, root: str, pattern: str = "cart:1*", page_size:
 class _ListFold(K.Fold):
     """Replays pushes, pops, trims and deletes of one list at a time."""
 
-    def __init__(self, trims: bool, limit: int | None):
-        self.trims = trims
+    def __init__(self, limit: int | None):
         self.limit = limit
 
     def start(self, key):
@@ -168,7 +170,7 @@ class _ListFold(K.Fold):
                 lst.pop()
         elif op in DELETES:
             lst.clear()
-        elif op == "LTRIM" and self.trims:
+        elif op == "LTRIM":
             start, stop = K.py_int64(row.field), K.py_int64(row.value)
             if start is None or stop is None:
                 return ()
@@ -198,15 +200,12 @@ def list_range(spark: SparkSession, root: str, stop: int = 19) -> DataFrame:
     """LRANGE 0 19 of every feed list after its pushes, trims, pops and deletes."""
     log = _log(spark, root, _prefix("feed:")).filter(F.col("op").isin(_LIST_OPS))
     rows = log.select("key", "seq", "op", "field", "value")
-    return K.ordered_fold(rows, "key", _ListFold(trims=True, limit=stop + 1), "key string, pos int, value string")
+    return K.ordered_fold(rows, "key", _ListFold(limit=stop + 1), "key string, pos int, value string")
 
 
 def list_pop(spark: SparkSession, root: str) -> DataFrame:
     """What remains in each job queue after its pushes and pops, with positions from the head."""
-    log = _log(spark, root, _prefix("queue:jobs:")).filter(
-        F.col("op").isin("LPUSH", "RPUSH", "LPOP", "BLPOP", "RPOP", *DELETES))
-    rows = log.select("key", "seq", "op", "field", "value")
-    return K.ordered_fold(rows, "key", _ListFold(trims=False, limit=None), "key string, pos int, value string")
+    return K.list_items(_log(spark, root, _prefix("queue:jobs:")), DELETES)
 
 
 def list_capped(spark: SparkSession, root: str, n: int = 100) -> DataFrame:
@@ -418,7 +417,7 @@ class _StringFold(_LockFold):
                 st["deadline"] = ts + pd.Timedelta(seconds=seconds)
             return ()
         st["counted"] = True
-        now = K.py_int64(st["value"] or "0")
+        now = K.py_int64("0" if st["value"] is None else st["value"])
         by = {"INCR": 1, "DECR": -1}.get(row.op, K.py_int64(row.value))
         if row.op == "EVALSHA":  # adds one below a cap
             by = 1 if by is not None and now is not None and now < by else None
@@ -435,14 +434,23 @@ class _StringFold(_LockFold):
 def string_keys(log: DataFrame) -> DataFrame:
     """String keys that exist when the log ends: key, value, whether it ever counted, and its expiry time if any.
 
-    What a conditional SET or a counter does depends on whether the key has expired by then, so the
-    commands of each key are replayed in order.
+    A key without expiry, conditional SETs and scripts is its last SET or delete and the sum of what was added since.
+    What the commands of other keys do depends on whether the key has expired by then, so these are replayed in
+    order; so are those of a key whose sums might leave 64 bits.
     """
     script = (F.col("op") == "EVALSHA") & F.col("field").isin("release_lock", "incr_below")
     rows = log.filter(F.col("op").isin("SET", "EXPIRE", *_COUNTING, *DELETES) | script)
-    left = K.ordered_fold(rows.select("key", "seq", "ts", "op", "field", "value", "ttl_s", "cond"), "key", _StringFold(),
-                          "key string, value string, counted boolean, expires_at timestamp")
-    return left.filter(F.col("expires_at").isNull() | (F.col("expires_at") > log.select(F.max("ts")).scalar()))
+    rows = rows.select("key", "seq", "ts", "op", "field", "value", "ttl_s", "cond")
+    size = F.abs(F.when(F.col("op").isin("SET", "INCRBY"), K.as_int64(F.col("value")).cast("double")).otherwise(1))
+    timed = F.col("op").isin("EXPIRE", "EVALSHA") | F.col("ttl_s").isNotNull() | F.col("cond").isNotNull()
+    kinds = materialised(rows.groupBy("key").agg(
+        (F.bool_or(timed) | (F.coalesce(F.sum(size), F.lit(0)) > 2.0**62)).alias("replayed"), F.bool_or(F.col("op").isin(_COUNTING)).alias("counted")))
+    replayed = K.ordered_fold(rows.join(kinds.filter("replayed").select("key"), "key", "left_semi"), "key", _StringFold(),
+                              "key string, value string, counted boolean, expires_at timestamp")
+    replayed = replayed.filter(F.col("expires_at").isNull() | (F.col("expires_at") > log.select(F.max("ts")).scalar()))
+    plain = kinds.filter("not replayed").select("key", "counted")
+    summed = _counters(rows.join(plain, "key", "left_semi")).filter("value is not null").join(plain, "key")
+    return replayed.unionByName(summed.select("key", "value", "counted", F.lit(None).cast("timestamp").alias("expires_at")))
 
 
 # --------------------------------------------------------------------------- caching and sharding
@@ -551,7 +559,7 @@ def kv_state_rebuild(spark: SparkSession, root: str) -> DataFrame:
         ["key", "member"], ["key"]).filter("present").select(
         "key", "member", (F.coalesce("base", F.lit(0.0)) + F.col("total")).alias("score"))
     lists = K.ordered_fold(log.filter(F.col("op").isin(_LIST_OPS)).select("key", "seq", "op", "field", "value"),
-                           "key", _ListFold(trims=True, limit=None), "key string, pos int, value string")
+                           "key", _ListFold(limit=None), "key string, pos int, value string")
     tables = {"strings": strings, "counters": counters, "hashes": hashes, "sets": sets, "sorted_sets": zs,
               "lists": lists, "expiries": expiries}
     summary = []

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+import random
 
 import pandas as pd
 import pytest
 
+from strata.operators import keyed as K
 from strata.plans import keyspace as ks
 from tests import replay
 
@@ -59,6 +62,29 @@ def test_list_pop(spark, sf, log):
     assert rows(ks.list_pop(spark, sf)) == want
 
 
+def test_list_items_across_blocks(spark):
+    rng = random.Random(5)  # made-up commands, among them many pops of empty lists
+    ops = ["LPUSH", "RPUSH", "LPOP", "BLPOP", "RPOP"]
+    log = [{"seq": i, "key": f"k{rng.choice([0, 0, 0, 1, 2])}", "op": rng.choices([*ops, "DEL", "GET"], [3, 4, 3, 1, 3, 0.1, 1])[0],
+            "value": rng.choice([None, str(i)])} for i in range(1500)]
+    want = {(k, i, v) for k, lst in replay.lists(log, "k", trims=False).items() for i, v in enumerate(lst)}
+    commands = spark.createDataFrame([(r["seq"], r["key"], r["op"], r["value"]) for r in log], "seq long, key string, op string, value string")
+    for block in (7, 400, 10_000):
+        assert rows(K.list_items(commands, ks.DELETES, block)) == want
+    assert want and K.list_items(commands.limit(0), ks.DELETES).isEmpty()
+
+
+def test_plain_and_timed_counters(spark):
+    # made-up commands; b starts from text that is no integer, d would leave 64 bits, e has expired before it counts
+    commands = [("a", "SET", "007", None), ("a", "INCR", None, None), ("b", "SET", "x", None), ("b", "INCR", None, None), ("c", "INCRBY", "-5", None),
+                ("c", "INCRBY", "1.5", None), ("d", "SET", str(2**63 - 1), None), ("d", "INCR", None, None), ("e", "SET", "9", 0), ("e", "INCR", None, None),
+                ("f", "SET", "1", None), ("f", "DEL", None, None), ("g", "SET", "", None), ("g", "DECR", None, None), ("h", "SET", "008", None)]
+    rows_ = [(i, dt.datetime(2026, 1, 1, 0, 0, i), k, op, None, v, ttl, None) for i, (k, op, v, ttl) in enumerate(commands)]
+    log = spark.createDataFrame(rows_, "seq long, ts timestamp, key string, op string, field string, value string, ttl_s long, cond string")
+    assert {r.key: (r.value, r.counted) for r in ks.string_keys(log).collect()} == {
+        "a": ("8", True), "b": ("x", True), "c": ("-5", True), "d": (str(2**63 - 1), True), "e": ("1", True), "g": ("", True), "h": ("008", False)}
+
+
 def test_list_capped(spark, sf, log):
     pushes = [r for r in log if r["key"].startswith("feed:") and r["op"] == "LPUSH"]
     by = {}

@@ -10,8 +10,10 @@ them count as context. All chains of a batch are decoded by one Viterbi pass in
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from functools import cache
+from itertools import accumulate
 from zlib import crc32
 
 import numpy as np
@@ -197,6 +199,19 @@ def _plausible(kind: str, item: str) -> bool:
     return bool(re.fullmatch(r"[^@]+@[^@]+\.[^@]+", item)) if kind == "email" else False
 
 
+class Cover:
+    """Tells whether a stretch of a text meets any of its spans, by one search among their starts."""
+
+    def __init__(self, spans: list[tuple]) -> None:
+        by_start = sorted((s, e) for _, s, e, _ in spans)
+        self.starts = [s for s, _ in by_start]
+        self.reach = list(accumulate((e for _, e in by_start), max))  # the farthest end so far
+
+    def meets(self, start: int, end: int) -> bool:
+        before = bisect_left(self.starts, end)
+        return before > 0 and self.reach[before - 1] > start
+
+
 def find_spans(texts: list[str], field: RandomField) -> list[list[tuple]]:
     """All personal data of each text, by kind, then by start: (kind, start, end, whether a pattern found it).
 
@@ -206,6 +221,7 @@ def find_spans(texts: list[str], field: RandomField) -> list[list[tuple]]:
     labels = field.decode([_features(texts[i], run) for i, run in runs])
     found = [[(*s, True) for s in pattern_spans(t)] for t in texts]
     added: dict[int, list[tuple]] = {}
+    covers = [Cover(spans) for spans in found]
     for (i, run), own in zip(runs, labels, strict=True):
         if not own.any():
             continue
@@ -219,7 +235,7 @@ def find_spans(texts: list[str], field: RandomField) -> list[list[tuple]]:
             item = texts[i][start:end]
             start += len(item) - len(item.lstrip("<\"'[{,;:"))
             end -= len(item) - len(item.rstrip(">\"']}.,;:!?"))
-            if _plausible(kind, texts[i][start:end]) and not any(s < end and start < e for _, s, e, _ in found[i]):
+            if _plausible(kind, texts[i][start:end]) and not covers[i].meets(start, end):
                 added.setdefault(i, []).append((kind, start, end, False))
     for i, more in added.items():
         found[i] = sorted(found[i] + more, key=lambda x: (KINDS.index(x[0]), x[1]))

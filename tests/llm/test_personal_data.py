@@ -8,7 +8,7 @@ import re
 
 import numpy as np
 
-from strata.llm.personal_data import LABELS, RandomField, find_spans, pattern_spans, personal_spans, trained_field
+from strata.llm.personal_data import LABELS, Cover, RandomField, find_spans, pattern_spans, personal_spans, trained_field
 
 
 def searched(text: str) -> list[tuple]:
@@ -43,6 +43,15 @@ def test_field_adds_other_forms():
     assert found[2:] == [[(*s, True) for s in searched(t)] for t in texts[2:]]
 
 
+def test_cover_matches_all_comparisons():
+    rng = random.Random(3)
+    for _ in range(500):
+        spans = [("ip", s := rng.randrange(40), s + rng.randrange(1, 12)) for _ in range(rng.randrange(6))]
+        start = rng.randrange(40)
+        end = start + rng.randrange(1, 9)
+        assert Cover([(*s, True) for s in spans]).meets(start, end) == any(s < end and start < e for _, s, e in spans)
+
+
 def test_decoding_matches_all_labellings():
     field, rng = trained_field(), np.random.default_rng(2)
     other = object.__new__(RandomField)

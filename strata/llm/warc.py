@@ -61,18 +61,15 @@ def archive(pages: DataFrame, date: str, location: str | None = None, revisit_fr
     return location
 
 
-def read_archive(spark: SparkSession, location: str, **facts: Column) -> DataFrame:
+def read_archive(spark: SparkSession, location: str) -> DataFrame:
     """Every record: ``page_id``, ``header`` and its full ``payload``, that of the record it revisits included.
 
-    With ``facts``, expressions over ``payload`` take its place; they are worked out once for each
-    payload, and the payloads themselves stay where they are. A payload that has changed is an error.
+    A payload that has changed is an error.
     """
-    payloads = spark.read.parquet(f"{location}/payloads")
     intact = F.when(F.sha2("payload", 256) == F.col("digest"), F.col("payload")).otherwise(
         F.raise_error(F.concat(F.lit("changed payload "), F.col("digest"))))
-    checked = payloads.withColumn("payload", intact)
-    checked = checked.select("digest", *(v.alias(k) for k, v in facts.items())) if facts else checked
-    return spark.read.parquet(f"{location}/headers").join(checked, "digest").drop("digest")
+    payloads = spark.read.parquet(f"{location}/payloads").withColumn("payload", intact)
+    return spark.read.parquet(f"{location}/headers").join(payloads, "digest").drop("digest")
 
 
 def record_type() -> Column:
@@ -91,7 +88,12 @@ def original_record() -> Column:
 
 
 def archived_pages(spark: SparkSession, tables: str) -> DataFrame:
-    """Archive every page, read the archive back, and return what its records say."""
+    """Archive every page, read the archive back, and return what its records say.
+
+    ``record_bytes`` and ``record_sha256`` are the size and digest of the whole record as it would stand in a WARC file.
+    """
     location = archive(read_table(spark, tables, "pages", ["page_id", "url", "html"]), "2026-01-01T00:00:00Z")
-    records = read_archive(spark, location, payload_bytes=F.length("payload").cast("long"), payload_digest=F.sha1("payload"))
-    return records.select("page_id", "payload_bytes", "payload_digest", record_type().alias("record_type"), refers_to().alias("refers_to"))
+    records = read_archive(spark, location).withColumn("record", original_record())
+    return records.select("page_id", F.length("payload").cast("long").alias("payload_bytes"), F.sha1("payload").alias("payload_digest"),
+                          record_type().alias("record_type"), refers_to().alias("refers_to"),
+                          F.length("record").cast("long").alias("record_bytes"), F.sha2("record", 256).alias("record_sha256"))

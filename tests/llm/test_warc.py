@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from hashlib import sha1
+from hashlib import sha1, sha256
 
 import pytest
 
-from strata.llm.warc import archive, original_record, read_archive, record_type, refers_to
+from strata.llm.warc import archive, archived_pages, original_record, read_archive, record_type, refers_to
 
 SCHEMA = "page_id long, url string, html string, payload string"
 
@@ -29,6 +29,18 @@ def test_round_trip(spark):
     assert read_archive(spark, archive(pages.limit(0), "2026-01-01T00:00:00Z")).count() == 0
 
 
+def test_report_digests_whole_records(spark, tmp_path):
+    page = "<p>é</p>" * 200
+    spark.createDataFrame([(1, "http://a/", page), (2, "http://a/", page)], "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
+    first, second = archived_pages(spark, str(tmp_path)).orderBy("page_id").collect()
+    payload = page.encode()
+    head = ("WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:page:2>\r\nWARC-Date: 2026-01-01T00:00:00Z\r\nWARC-Target-URI: http://a/\r\n"
+            f"WARC-Payload-Digest: sha1:{sha1(payload).hexdigest()}\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n")
+    record = head.encode() + payload + b"\r\n\r\n"
+    assert (second.record_type, second.record_bytes, second.record_sha256) == ("response", len(record), sha256(record).hexdigest())
+    assert (first.record_type, first.refers_to, first.payload_bytes) == ("revisit", 2, len(payload)) and first.record_bytes < len(payload)
+
+
 def test_changed_payload_is_noticed(spark, tmp_path):
     spark.createDataFrame([(1, "00", b"head")], "page_id long, digest string, header binary").write.parquet(f"{tmp_path}/headers")
     spark.createDataFrame([("00", b"other")], "digest string, payload binary").write.parquet(f"{tmp_path}/payloads")

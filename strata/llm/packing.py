@@ -1,8 +1,8 @@
 """Pack token sequences for training by power-of-two decomposition.
 
 Each document is tokenised, closed with an end token, and cut into pieces whose lengths are the powers
-of two that add up to its own, the longest first. Every piece is a sequence of its own. As all
-sequences of a length go into batches of that length, no sequence is padded or crosses documents.
+of two that add up to its own, the longest first. Every piece is a sequence of its own. Pieces are
+written in buckets of equal length, from which batches are made, so no sequence is padded or crosses documents.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from strata.session import new_location
 from strata.sources.tables import read_table
 
 MAX_TOKENS = 2048
@@ -105,10 +106,20 @@ def _frame(rows: list[tuple]) -> pd.DataFrame:
     return made.assign(doc_id=made["doc_id"].astype("Int64"))
 
 
+def in_buckets(pieces: DataFrame, location: str) -> DataFrame:
+    """Write pieces to ``location`` with a folder for each length, and return the written table.
+
+    A training job reads the folder of the length that its next batches have, and none of the others.
+    """
+    pieces.write.partitionBy("length").parquet(location)
+    return pieces.sparkSession.read.schema(pieces.schema).parquet(location).select(pieces.columns)
+
+
 def packed_pieces(spark: SparkSession, tables: str) -> DataFrame:
-    """Every piece of every document with its place and a checksum of its tokens."""
+    """Write all documents as pieces in buckets of equal length; return each piece's place and a checksum of its tokens."""
     docs = read_table(spark, tables, "documents", ["doc_id", "text"])
-    return with_checksums(pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")))
+    pieces = pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    return with_checksums(in_buckets(pieces, new_location(spark, "packed")))
 
 
 def with_checksums(pieces: DataFrame) -> DataFrame:

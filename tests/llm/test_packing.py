@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from strata.llm.packing import pack, piece_lengths, token_encoder
+from strata.llm.packing import in_buckets, pack, piece_lengths, token_encoder
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
@@ -45,3 +45,14 @@ def test_round_trip(spark, most):
     tokenizer = Tokenizer.from_file(PATH)
     assert dict(back) == {i: [*tokenizer.encode(t or "", add_special_tokens=False).ids, 1] for i, t, _ in rows}
     assert pack(docs.limit(0), PATH).count() == 0
+
+
+def test_buckets_hold_one_length(spark, tmp_path):
+    docs = spark.createDataFrame([(i, "some words here " * i) for i in range(40)] + [(None, None)], "doc_id long, text string")
+    pieces = pack(docs, PATH, 64)
+    written = in_buckets(pieces, f"{tmp_path}/pieces")
+    a, b = written.drop("sequence_id"), pieces.drop("sequence_id")  # these ids hold the number of the task
+    assert written.columns == pieces.columns and a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+    longest = spark.read.parquet(f"{tmp_path}/pieces/length=64")
+    assert longest.count() == pieces.filter("length = 64").count() > 0 and "length" not in longest.columns
+    assert in_buckets(pieces.limit(0), f"{tmp_path}/none").isEmpty()

@@ -47,8 +47,9 @@ def token_encoder(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
+@cache
 def text_encoder(path: str) -> Callable[[str], np.ndarray]:
-    """A function that gives the token ids of any text.
+    """A function that gives the token ids of any text; a process makes it once for each file.
 
     The fast encoder can't split white space of about a million characters in a row. Texts that hold
     such a run are encoded by the tokenizer's own library, which gives the same ids.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import unicodedata
 from collections import Counter, defaultdict
 from itertools import groupby
@@ -30,3 +31,9 @@ def test_terms(spark, tiny):
                     docs[field, analyzer, t].add(r.doc_id)
     got = {(r.field, r.analyzer, r.term): (r.doc_freq, r.n_occurrences) for r in article_analyzer_terms(spark, tiny).collect()}
     assert got == {k: (len(docs[k]), n) for k, n in found.items()}
+
+
+def test_terms_are_summed_over_articles(spark, tiny):
+    plan = article_analyzer_terms(spark, tiny)._jdf.queryExecution().executedPlan().toString()
+    keys = re.findall(r"Aggregate\(keys=\[([^\]]*)", plan)
+    assert any("term#" in k for k in keys) and not any("term#" in k and "doc_id#" in k for k in keys)  # no row for each term of each article

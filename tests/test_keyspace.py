@@ -5,9 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import os
 import random
+import time
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from strata.operators import keyed as K
 from strata.plans import keyspace as ks
@@ -147,6 +149,21 @@ def test_compare_and_delete(spark, sf, log):
 
 def test_stale_reads(spark, sf, log):
     assert rows(ks.stale_reads(spark, sf)) == replay.stale_reads(log)
+    assert rows(ks.stale_reads(spark, sf, block=70_000)) == replay.stale_reads(log)
+
+
+def test_stale_reads_of_a_busy_key(spark, tmp_path):
+    # made-up log of one key: each client reads and writes for a long while, so answers lie far behind the reads
+    n = 400_000
+    log = spark.range(n).select(
+        F.col("id").alias("seq"), F.timestamp_seconds(F.col("id")).alias("ts"), F.concat(F.lit("c"), F.floor(F.col("id") / 1000) % 3).alias("client"),
+        F.when(F.col("id") % 2 == 0, "GET").otherwise("SET").alias("cmd"), F.lit("user:1:nick").alias("key"))
+    log.write.parquet(f"{tmp_path}/command_log.parquet")
+    start = time.monotonic()
+    found = ks.stale_reads(spark, str(tmp_path), block=50_000)
+    right = F.when(F.col("read_seq") < n - 1000, (F.floor(F.col("read_seq") / 1000) + 1) * 1000 + 1)
+    assert found.count() == n // 2 and found.filter(~F.col("write_seq").eqNullSafe(right)).isEmpty()
+    assert time.monotonic() - start < 60  # comparing each read with all later commands takes many times that
 
 
 def test_recency_retention(spark, sf, log):

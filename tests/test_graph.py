@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 from collections import deque
 
+from pyspark.sql import functions as F
+
 from strata.operators.graph import reach_by_hops
 
 
@@ -37,3 +39,12 @@ def test_reach_equals_bfs(spark):
     df = spark.createDataFrame(sorted(edges), "src long, dst long")
     got = {(r.src, r.dst, r.hops) for r in reach_by_hops(df, 3).collect()}
     assert want and got == want
+
+
+def test_tasks_hold_a_limited_share(spark):
+    # made-up graph: everyone follows two hubs and these follow everyone, so all pairs are within two hops
+    edges = spark.range(2, 300).selectExpr("id as src", "explode(array(0L, 1L)) as dst")
+    edges = edges.union(edges.select("dst", "src"))
+    reach = reach_by_hops(edges, 3, pairs_a_task=2000)
+    shares = [r["count"] for r in reach.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(shares) == 300 * 299 and max(shares) < 8000
